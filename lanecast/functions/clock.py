@@ -54,6 +54,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(24, 6)").cast("double")
 
 
+def is_late(time: Column, received_at: Column) -> Column:
+    """Whether a report arrived more than a day after the time it is about."""
+    return received_at > time + hours(HOURS_PER_DAY)
+
+
 def is_train(time: Column, test_year: int = TEST_YEAR) -> Column:
     """Whether a time lies before the test period. Parquet scans can prune on this comparison."""
     return time < F.lit(f"{test_year:04d}-01-01").cast("timestamp_ntz")

@@ -1,6 +1,6 @@
 """De-duplication as aggregation, so that a heavily repeated key shrinks before it is shuffled."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,14 @@ def collapse_copies(rows: DataFrame, sequence: str | None = None) -> DataFrame:
     return rows.groupBy(*compared).agg(*earliest, F.count("*").alias("n_copies")).select(*rows.columns, "n_copies")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
-    """For each key, the whole row that sorts first by ``order``, plus any extra aggregates of the group."""
-    return _one_per_key(F.min, rows, keys, order, extras)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """For each key, the whole row that sorts first by ``order``, plus named aggregates over the key's rows."""
+    return _one_per_key(F.min, rows, keys, order, totals)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
-    """For each key, the whole row that sorts last by ``order``, plus any extra aggregates of the group."""
-    return _one_per_key(F.max, rows, keys, order, extras)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """For each key, the whole row that sorts last by ``order``, plus named aggregates over the key's rows."""
+    return _one_per_key(F.max, rows, keys, order, totals)
 
 
 def _one_per_key(
@@ -31,8 +31,11 @@ def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    extras: Sequence[Column],
+    totals: Mapping[str, Column],
 ) -> DataFrame:
-    carried = [name for name in rows.columns if name not in (*keys, *order)]
-    groups = rows.groupBy(*keys).agg(pick(F.struct(*order, *carried)).alias("_winner"), *extras)
-    return groups.select("*", "_winner.*").drop("_winner")
+    carried = [name for name in rows.columns if name not in (*keys, *order, *totals)]
+    return (
+        rows.groupBy(*keys)
+        .agg(pick(F.struct(*order, *carried)).alias("_winner"), *(total.alias(name) for name, total in totals.items()))
+        .select(*keys, "_winner.*", *totals)
+    )

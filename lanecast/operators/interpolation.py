@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 from lanecast.functions.clock import seconds_between, week_number
 from lanecast.operators.series import Series
 
+# What ``link_weeks`` returns beside the series key.
+LINK_COLUMNS = {
+    "week": "bigint",
+    "n_rows": "bigint",
+    **dict.fromkeys(
+        ("first_known", "last_known", "earlier", "later"), "struct<place: bigint, time: timestamp_ntz, value: double>"
+    ),
+}
+
 
 def _numbered(rows: DataFrame, series: Series) -> DataFrame:
     """Add the row's ``_place`` in its week and, on rows with a value, the ``_known`` struct."""

@@ -111,13 +111,18 @@ class Cleaning:
         )
 
 
+def store_cleaned(data_dir: str, workspace: Workspace) -> DataFrame:
+    """Store just the cleaned table of a data folder's readings, for jobs that build on it."""
+    return workspace.save(CLEANED, Cleaning.of(READINGS.read(workspace.spark, data_dir)).rows())
+
+
 def run_cleaning(readings: DataFrame, workspace: Workspace, sealed_year: int | None = None) -> DataFrame:
     """Store the cleaned table, the readings without a time, and the reports on steps and quality."""
     cleaning = Cleaning.of(readings, sealed_year)
     cleaned = workspace.save(CLEANED, cleaning.rows())
     workspace.save(UNTIMED_READINGS, readings.where(F.col("date_time").isNull()))
     workspace.save_csv(STEP_REPORT, cleaning.step_counts(cleaned))
-    workspace.save_csv(QUALITY_REPORT, quality_report(cleaned))
+    workspace.save_report(QUALITY_REPORT, quality_report(cleaned), order="check_name")
     return cleaned
 
 
@@ -142,7 +147,7 @@ def clean_readings(
 def export_cleaned_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the cleaned table to tools that take CSV; returns the files as read back."""
     workspace = Workspace(spark, output_dir)
-    workspace.save(CLEANED, Cleaning.of(READINGS.read(spark, data_dir)).rows())
+    store_cleaned(data_dir, workspace)
     return export_cleaned(workspace)
 
 
@@ -159,8 +164,7 @@ def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned table and check it for repeated keys, nulls and values that scoring would refuse."""
-    cleaned = Cleaning.of(READINGS.read(spark, data_dir)).rows()
-    return quality_report(Workspace(spark, output_dir).save(CLEANED, cleaned))
+    return quality_report(store_cleaned(data_dir, Workspace(spark, output_dir)))
 
 
 def repair_temperature_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.bands import HEAVY_FROM, SEVERE_FROM, band_name, band_number
 from lanecast.functions.calendar import is_rush_hour
-from lanecast.functions.clock import hour_number, hour_start, is_train, on_the_hour
+from lanecast.functions.clock import hour_number, hour_start, is_train
 from lanecast.operators.runs import hour_runs
-from lanecast.plans.duplicates import recorded_volumes
+from lanecast.plans.duplicates import full_hour_volumes
 from lanecast.sources.tables import READINGS
 
 
-def full_hour_volumes(readings: DataFrame) -> DataFrame:
-    """The non-null recorded volumes that were stamped on the full hour."""
-    return recorded_volumes(readings.where(on_the_hour(F.col("date_time")))).where(F.col("traffic_volume").isNotNull())
-
-
 def congestion_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each station's hours divide among the five bands, in and outside rush hour."""
     volume = F.col("traffic_volume")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanecast.functions.clock import on_the_hour
 from lanecast.functions.text import normalised_label, number_or_null, text_or_null
 from lanecast.functions.weather import severity
 from lanecast.operators.dedup import collapse_copies, first_per_key
@@ -49,7 +50,7 @@ def kept_readings(readings: DataFrame, values: Sequence[str] = REPORTED_VALUES)
     Only ``values`` travel through the shuffle, beside ``severity``, ``ingest_seq`` and the count ``n_reports``.
     """
     ranked = ranked_readings(readings).select(*STATION_TIME, *PRECEDENCE, *values)
-    return first_per_key(ranked, STATION_TIME, PRECEDENCE, F.count("*").alias("n_reports"))
+    return first_per_key(ranked, STATION_TIME, PRECEDENCE, n_reports=F.count("*"))
 
 
 def recorded_volumes(readings: DataFrame) -> DataFrame:
@@ -57,6 +58,11 @@ def recorded_volumes(readings: DataFrame) -> DataFrame:
     return kept_readings(readings, ["traffic_volume"]).select(*STATION_TIME, "traffic_volume")
 
 
+def full_hour_volumes(readings: DataFrame) -> DataFrame:
+    """The non-null recorded volumes that were stamped on the full hour."""
+    return recorded_volumes(readings.where(on_the_hour(F.col("date_time")))).where(F.col("traffic_volume").isNotNull())
+
+
 def reported_times(readings: DataFrame) -> DataFrame:
     """The different pairs of station and time."""
     return readings.where(F.col("date_time").isNotNull()).select(*STATION_TIME).distinct()

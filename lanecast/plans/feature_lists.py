@@ -89,13 +89,13 @@ class FeatureLists:
         return cls(linear=around("kind"), tree=around("kind", "description"))
 
     @classmethod
-    def load(cls, workspace: Workspace) -> "FeatureLists":
+    def load(cls, workspace: Workspace, name: str = FEATURE_LISTS) -> "FeatureLists":
         """The stored lists."""
-        return cls(**workspace.load_json(FEATURE_LISTS))
+        return cls(**workspace.load_json(name))
 
-    def save(self, workspace: Workspace) -> None:
+    def save(self, workspace: Workspace, name: str = FEATURE_LISTS) -> None:
         """Store both lists and the target's name as JSON."""
-        workspace.save_json(FEATURE_LISTS, asdict(self))
+        workspace.save_json(name, asdict(self))
 
     @property
     def sets(self) -> dict[str, list[str]]:

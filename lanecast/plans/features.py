@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanecast.functions.calendar import CALENDAR_FEATURES, calendar_columns, day_name, day_part
 from lanecast.functions.clock import TEST_YEAR, is_train, split_name
 from lanecast.functions.reshape import row_per
-from lanecast.plans.cleaning import CLEANED, WEATHER_MEASURES, Cleaning
+from lanecast.plans.cleaning import WEATHER_MEASURES, store_cleaned
 from lanecast.plans.feature_lists import NUMERIC_FEATURES, TARGET, FeatureLists, feature_value, with_indicator_names
 from lanecast.plans.history import HISTORY_FEATURES, HOUR_MEDIANS, fill_history, learn_hour_medians, with_history
 from lanecast.sources.tables import READINGS, STATION_TIME
@@ -74,8 +74,12 @@ class Features:
     @classmethod
     def from_readings(cls, data_dir: str, workspace: Workspace) -> "Features":
         """Clean the readings and derive their features, without the reports and exports of the full stages."""
-        cleaned = Cleaning.of(READINGS.read(workspace.spark, data_dir)).rows()
-        return cls.derive(workspace.save(CLEANED, cleaned), workspace)
+        return cls.derive(store_cleaned(data_dir, workspace), workspace)
+
+    @staticmethod
+    def exist_in(workspace: Workspace) -> bool:
+        """Whether ``derive`` has run to its end in the workspace."""
+        return workspace.has(f"{FEATURE_ROWS}/_SUCCESS")
 
     @classmethod
     def load(cls, workspace: Workspace) -> "Features":
@@ -97,7 +101,7 @@ class Features:
 
         # Indicators are never null, so both sets have the nulls of the numeric features.
         by_split = self.rows.withColumn("n_null", n_null(NUMERIC_FEATURES)).groupBy("split")
-        workspace.save_csv(NULL_REPORT, by_split.agg(row_per("feature_set", FEATURE_SETS, nulls)))
+        workspace.save_report(NULL_REPORT, by_split.agg(row_per("feature_set", FEATURE_SETS, nulls)), order="split")
         return self.rows.select(*FEATURE_COLUMNS)
 
 

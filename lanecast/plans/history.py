@@ -1,11 +1,12 @@
 """Traffic history as model input: lags, rolling means, and the medians that stand in where a gap broke them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanecast.functions.clock import hour_number, hour_start, is_train, split_name
+from lanecast.functions.clock import HOURS_PER_WEEK, hour_number, hour_start, is_train, split_name
 from lanecast.functions.reshape import row_per
 from lanecast.operators.history import with_exact_time_history, with_gap_aware_history
 from lanecast.operators.series import Series
@@ -21,6 +22,7 @@ VOLUME = Series("station_id", "date_time", "traffic_volume")
 LAGS = {"traffic_lag_1h": 1, "traffic_lag_24h": 24, "traffic_lag_168h": 168}
 MEANS = {"traffic_roll_mean_3h": 3, "traffic_roll_mean_24h": 24}
 HISTORY_FEATURES = (*LAGS, *MEANS)
+HISTORY_WEEKS = math.ceil(max((LAGS | MEANS).values()) / HOURS_PER_WEEK)
 
 STATION_HOUR = ("station_id", "hour")
 

@@ -48,9 +48,14 @@ class InputTable:
     name: str
     columns: dict[str, str]
 
+    @property
+    def file_name(self) -> str:
+        """The table's name within a data folder."""
+        return f"{self.name}.parquet"
+
     def path(self, data_dir: str) -> str:
         """Where the table lies."""
-        return f"{data_dir}/{self.name}.parquet"
+        return f"{data_dir}/{self.file_name}"
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns with their declared types. Raises ``SchemaError`` naming every mismatch."""
@@ -75,7 +80,7 @@ class InputTable:
         # The file source takes a single file only as the match of a pattern; a folder matches just as well.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
         reader = spark.readStream.schema(ddl(self.columns)).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{folder}/{{{self.name}.parquet}}")
+        return reader.parquet(f"{folder}/{{{self.file_name}}}")
 
 
 READINGS = InputTable(

@@ -49,6 +49,10 @@ class Workspace:
         """Write rows as a folder of CSV files, each with a header."""
         rows.write.options(**_CSV_OPTIONS).csv(self.path(name), mode="overwrite")
 
+    def save_report(self, name: str, summary: DataFrame, order: str) -> None:
+        """Write a short summary, such as a row per model or feature, as one sorted CSV file."""
+        self.save_csv(name, summary.coalesce(1).sortWithinPartitions(order))
+
     def load_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Read what ``save_csv`` wrote; a value or header that doesn't fit the schema is an error."""
         reader = self.spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
