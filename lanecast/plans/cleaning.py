@@ -15,7 +15,7 @@ from lanecast.operators.series import Series
 from lanecast.plans.duplicates import distinct_readings, kept_readings
 from lanecast.plans.quality import quality_report
 from lanecast.plans.rain import learn_rain_cap
-from lanecast.session import staged
+from lanecast.session import side_by_side, staged
 from lanecast.sources.tables import LABEL_COLUMNS, READINGS, STATION_TIME
 from lanecast.sources.workspace import Workspace
 
@@ -120,9 +120,14 @@ def run_cleaning(readings: DataFrame, workspace: Workspace, sealed_year: int | N
     """Store the cleaned table, the readings without a time, and the reports on steps and quality."""
     cleaning = Cleaning.of(readings, sealed_year)
     cleaned = workspace.save(CLEANED, cleaning.rows())
-    workspace.save(UNTIMED_READINGS, readings.where(F.col("date_time").isNull()))
-    workspace.save_csv(STEP_REPORT, cleaning.step_counts(cleaned))
-    workspace.save_report(QUALITY_REPORT, quality_report(cleaned), order="check_name")
+    side_by_side(
+        workspace.spark,
+        [
+            lambda: workspace.save(UNTIMED_READINGS, readings.where(F.col("date_time").isNull())),
+            lambda: workspace.save_csv(STEP_REPORT, cleaning.step_counts(cleaned)),
+            lambda: workspace.save_report(QUALITY_REPORT, quality_report(cleaned), order="check_name"),
+        ],
+    )
     return cleaned
 
 

@@ -1,6 +1,7 @@
 """The feature stage: calendar, weather and history features, split by year and filled from training data only."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from lanecast.functions.calendar import CALENDAR_FEATURES, calendar_columns, day_name, day_part
 from lanecast.functions.clock import TEST_YEAR, is_train, split_name
 from lanecast.functions.reshape import row_per
-from lanecast.plans.cleaning import WEATHER_MEASURES, store_cleaned
+from lanecast.plans.cleaning import CLEANED, WEATHER_MEASURES, store_cleaned
 from lanecast.plans.feature_lists import NUMERIC_FEATURES, TARGET, FeatureLists, feature_value, with_indicator_names
 from lanecast.plans.history import HISTORY_FEATURES, HOUR_MEDIANS, fill_history, learn_hour_medians, with_history
-from lanecast.sources.tables import READINGS, STATION_TIME
+from lanecast.session import side_by_side
+from lanecast.sources.tables import STATION_TIME
 from lanecast.sources.workspace import Workspace
 
 FEATURE_ROWS = "processed/feature_rows"
@@ -60,15 +62,17 @@ class Features:
     def derive(cls, cleaned: DataFrame, workspace: Workspace, test_year: int = TEST_YEAR) -> "Features":
         """Store the fill medians, the feature rows and the feature lists of a stored cleaned table."""
         time = F.col("date_time")
-        training = unfilled_features(cleaned.where(is_train(time, test_year)))
-        medians = workspace.save(HOUR_MEDIANS, learn_hour_medians(training))
-
         flags = {flag: F.col(name).isNotNull() for name, flag in RECORDED_FLAGS.items()}
         unfilled = unfilled_features(cleaned).withColumns({"split": split_name(time, test_year), **flags})
-        rows = fill_history(unfilled, medians).select(*FEATURE_COLUMNS, *flags)
-
-        lists = FeatureLists.learn(cleaned)
+        medians, lists = side_by_side(
+            workspace.spark,
+            [
+                lambda: workspace.save(HOUR_MEDIANS, learn_hour_medians(unfilled.where(is_train(time, test_year)))),
+                lambda: FeatureLists.learn(cleaned),
+            ],
+        )
         lists.save(workspace)
+        rows = fill_history(unfilled, medians).select(*FEATURE_COLUMNS, *flags)
         return cls(workspace.save(FEATURE_ROWS, rows), lists)
 
     @classmethod
@@ -88,8 +92,16 @@ class Features:
 
     def publish(self, workspace: Workspace) -> DataFrame:
         """Store the linear and the tree set by split, and report the nulls that remain in them."""
-        for name, features in self.lists.sets.items():
-            workspace.save(FEATURE_SETS[name], feature_set(self.rows, features), partition_by="split")
+
+        def save_set(name: str) -> None:
+            workspace.save(FEATURE_SETS[name], feature_set(self.rows, self.lists.sets[name]), partition_by="split")
+
+        save_report = partial(workspace.save_report, NULL_REPORT, self.null_report(), order="split")
+        side_by_side(workspace.spark, [save_report, *(partial(save_set, name) for name in FEATURE_SETS)])
+        return self.rows.select(*FEATURE_COLUMNS)
+
+    def null_report(self) -> DataFrame:
+        """Per split and feature set, the rows and the null feature values among them."""
 
         def nulls(name: str) -> dict[str, Column]:
             return {
@@ -101,8 +113,7 @@ class Features:
 
         # Indicators are never null, so both sets have the nulls of the numeric features.
         by_split = self.rows.withColumn("n_null", n_null(NUMERIC_FEATURES)).groupBy("split")
-        workspace.save_report(NULL_REPORT, by_split.agg(row_per("feature_set", FEATURE_SETS, nulls)), order="split")
-        return self.rows.select(*FEATURE_COLUMNS)
+        return by_split.agg(row_per("feature_set", FEATURE_SETS, nulls))
 
 
 def run_features(workspace: Workspace, test_year: int = TEST_YEAR) -> DataFrame:
