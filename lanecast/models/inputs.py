@@ -1,17 +1,16 @@
-"""From feature columns to what the learners take."""
+"""From feature columns to what the tree learners take."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions.text import column_named
 from lanecast.session import checkpointed
 
-# Tree learners pass over their rows thousands of times: a task should be worth starting, and its rows fit in memory.
+# Learners pass over their rows hundreds of times: a task should be worth starting, and its rows fit in memory.
 MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 500_000
 
@@ -20,24 +19,20 @@ class NoTrainingRows(ValueError):
     """There is nothing to fit a model on."""
 
 
-def feature_array(features: Sequence[str], element: str = "double") -> Column:
-    """The features as one array, in the given order."""
-    return F.array(*map(column_named, features)).cast(f"array<{element}>")
+def feature_array(features: Sequence[str]) -> Column:
+    """The features as one single-precision array called ``x``, in the given order."""
+    return F.array(*map(column_named, features)).cast("array<float>").alias("x")
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The features as an MLlib vector. ``VectorAssembler`` can't take the names that labels give to indicators."""
-    return array_to_vector(feature_array(features))
-
-
-def row_hash(rows: DataFrame) -> Column:
-    """A hash of the whole row, for spreading and ordering rows the same way in every run."""
-    return F.xxhash64(*map(column_named, rows.columns)).alias("row_hash")
+def as_points(rows: DataFrame, features: Sequence[str], target: str, *keys: str) -> DataFrame:
+    """The keys, ``x``, the target as ``label``, and a ``row_hash`` that spreads and orders rows alike in every run."""
+    row_hash = F.xxhash64(*map(column_named, rows.columns)).alias("row_hash")
+    return rows.select(*keys, row_hash, feature_array(features), F.col(target).cast("double").alias("label"))
 
 
 @dataclass(frozen=True)
 class TrainingPoints:
-    """Rows of ``row_hash``, ``features`` and ``label``, laid out once for any number of tree models."""
+    """Rows ``as_points``, laid out once for any number of tree models."""
 
     rows: DataFrame
     features: list[str]
@@ -51,7 +46,5 @@ class TrainingPoints:
             raise NoTrainingRows("no complete rows to train on")
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_partitions = max(2, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
-        label = F.col(target).cast("double").alias("label")
-        points = rows.select(row_hash(rows), feature_vector(features).alias("features"), label)
-        laid_out = points.repartition(n_partitions, "row_hash").sortWithinPartitions("row_hash")
-        return cls(checkpointed(laid_out), list(features), n_rows)
+        laid_out = as_points(rows, features, target).repartition(n_partitions, "row_hash")
+        return cls(checkpointed(laid_out.sortWithinPartitions("row_hash")), list(features), n_rows)

@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.text import column_named
 from lanecast.models.inputs import NoTrainingRows
-from lanecast.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from lanecast.models.shipping import ship_package
 
 # The partitions' factors are merged by this many tasks per key before one task merges the results.
 MERGE_TASKS = 256
@@ -42,6 +40,7 @@ def _triangular(blocks: Iterable[np.ndarray], width: int) -> np.ndarray:
 
 def _factors(rows: DataFrame, key: Column, features: Sequence[str], target: str) -> DataFrame:
     """Per key, the flattened factor of the columns: constant 1, features, target."""
+    ship_package(rows.sparkSession)
     columns = [F.lit(1), *map(column_named, [*features, target])]
     width = len(columns)
 
@@ -105,7 +104,7 @@ class LinearModel:
         """Add the prediction as column ``output``."""
         return rows.withColumn(output, self.prediction())
 
-    def write(self, _folder: str) -> dict:
+    def write(self, _spark: SparkSession, _folder: str) -> dict:
         """Everything that ``read`` needs; nothing is bulky enough for the folder."""
         return {"intercept": self.intercept, "coefficients": self.coefficients}
 

@@ -1,6 +1,5 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
-import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -9,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -85,9 +84,3 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-def ship_with_tasks(*module_names: str) -> None:
-    """Send these modules' functions along with the tasks, so that executors needn't have the package."""
-    for name in module_names:
-        cloudpickle.register_pickle_by_value(sys.modules[name])

@@ -25,9 +25,8 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write one JSON document as a single file."""
-    content = json.dumps(document, indent=2, ensure_ascii=False).encode()
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a single file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
@@ -36,6 +35,11 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write one JSON document as a single file."""
+    write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a file that holds one JSON document."""
     file_system, location = _locate(spark, path)
