@@ -12,6 +12,7 @@ HOURS_PER_WEEK = 168
 
 # Models learn from earlier years and are measured from this year on.
 TEST_YEAR = 2018
+SPLITS = ("train", "test")
 
 
 def hours(count: Column | int) -> Column:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanecast.errors import NoTrainingRows
 from lanecast.functions.text import column_named
 from lanecast.session import checkpointed
 
@@ -15,10 +16,6 @@ MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 500_000
 
 
-class NoTrainingRows(ValueError):
-    """There is nothing to fit a model on."""
-
-
 def feature_array(features: Sequence[str]) -> Column:
     """The features as one single-precision array called ``x``, in the given order."""
     return F.array(*map(column_named, features)).cast("array<float>").alias("x")

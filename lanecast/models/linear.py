@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanecast.errors import NoTrainingRows
 from lanecast.functions.text import column_named
-from lanecast.models.inputs import NoTrainingRows
 from lanecast.models.shipping import ship_package
 
 # The partitions' factors are merged by this many tasks per key before one task merges the results.

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanecast.errors import LeakageError
 from lanecast.functions.clock import TEST_YEAR, hours, is_train
 from lanecast.functions.reshape import row_per
 from lanecast.operators.history import in_blocks, with_exact_time_history
 from lanecast.plans.cleaning import CLEANED
-from lanecast.plans.feature_lists import TARGET, LeakageError
+from lanecast.plans.feature_lists import TARGET
 from lanecast.plans.features import RECORDED_FLAGS, Features
 from lanecast.plans.history import LAGS, MEANS, VOLUME
 from lanecast.sources.tables import STATION_TIME

@@ -11,6 +11,7 @@ from lanecast.functions.text import text_or_null
 from lanecast.functions.weather import capped, valid_temp
 from lanecast.operators.dedup import first_per_key
 from lanecast.operators.interpolation import by_position, by_time, with_neighbours
+from lanecast.operators.profile import profile
 from lanecast.operators.series import Series
 from lanecast.plans.duplicates import distinct_readings, kept_readings
 from lanecast.plans.quality import quality_report
@@ -172,6 +173,11 @@ def cleaned_quality_gate(spark: SparkSession, data_dir: str, output_dir: str | N
     return quality_report(store_cleaned(data_dir, Workspace(spark, output_dir)))
 
 
+def profile_cleaned_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profile the cleaned table like the raw one, to see what cleaning did to each column."""
+    return profile(store_cleaned(data_dir, Workspace(spark, output_dir)).drop("station_id"))
+
+
 def repair_temperature_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each temperature dropout with its repair by row position and, for comparison, by elapsed time."""
     kept = kept_readings(READINGS.read(spark, data_dir), ["temp"]).select(*TEMPERATURE)

@@ -7,16 +7,10 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.text import normalised_label
 from lanecast.operators.ordering import with_rank
-from lanecast.operators.quantiles import QUARTILES, distribution, quantiles
+from lanecast.operators.profile import profile
+from lanecast.operators.quantiles import QUARTILES
 from lanecast.plans.duplicates import ranked_readings, with_markers_as_null
-from lanecast.sources.tables import (
-    LABEL_COLUMNS,
-    NUMERIC_COLUMNS,
-    READINGS,
-    SOURCE_COLUMNS,
-    STATION_TIME,
-    TEXT_COLUMNS,
-)
+from lanecast.sources.tables import LABEL_COLUMNS, NUMERIC_COLUMNS, READINGS, SOURCE_COLUMNS, STATION_TIME, TEXT_COLUMNS
 from lanecast.sources.workspace import Workspace
 
 COLUMN_TYPES = "reports/source_column_types.json"
@@ -28,68 +22,12 @@ SKETCH_ACCURACY = 1000
 SKETCH_BITS = 14
 
 
-def _texts(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per reading and column: ``column_name`` and the ``raw_value`` as text."""
-    values = with_markers_as_null(readings).select(*(F.col(name).cast("string") for name in columns))
-    return values.unpivot([], list(columns), "column_name", "raw_value")
-
-
-def _numbers(readings: DataFrame) -> DataFrame:
-    """One row per reading and numeric column: ``station_id``, ``column_name`` and the ``value``."""
-    return with_markers_as_null(readings).unpivot("station_id", list(NUMERIC_COLUMNS), "column_name", "value")
-
-
 def _value_counts(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _texts(readings, columns).groupBy("column_name", "raw_value").agg(F.count("*").alias("n_rows"))
-
-
-def profile_readings(readings: DataFrame) -> DataFrame:
-    """One row per source column: its nulls and different values, and its numeric summary or time range."""
-    no_number, no_time = F.lit(None).cast("double"), F.lit(None).cast("timestamp_ntz")
-    summaries = []
-    for name in SOURCE_COLUMNS:
-        number = F.col(name).cast("double") if name in NUMERIC_COLUMNS else no_number
-        time = F.col(name) if name == "date_time" else no_time
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("n_rows"),
-                F.count_if(F.col(name).isNull()).alias("n_null"),
-                F.when(F.lit(name in NUMERIC_COLUMNS), F.count_if(number == 0)).alias("n_zero"),
-                F.avg(number).alias("mean"),
-                F.stddev_samp(number).alias("std"),
-                F.min(number).alias("min_value"),
-                F.max(number).alias("max_value"),
-                F.min(time).alias("first_time"),
-                F.max(time).alias("last_time"),
-            )
-        )
-    totals = with_markers_as_null(readings).agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
-
-    of_numbers = (
-        distribution(_numbers(readings), ["column_name"], "value")
-        .groupBy("column_name")
-        .agg(F.count("*").alias("n_distinct"), *quantiles(QUARTILES))
-    )
-    of_others = (
-        _texts(readings, [*TEXT_COLUMNS, "date_time"])
-        .groupBy("column_name")
-        .agg(F.count_distinct("raw_value").alias("n_distinct"))
-    )
-    return totals.join(of_numbers.unionByName(of_others, allowMissingColumns=True), "column_name", "left").select(
-        "column_name",
-        "n_rows",
-        "n_null",
-        F.try_divide(100 * F.col("n_null"), "n_rows").alias("null_pct"),
-        F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
-        "n_zero",
-        "mean",
-        "std",
-        "min_value",
-        *QUARTILES,
-        "max_value",
-        "first_time",
-        "last_time",
+    return (
+        with_markers_as_null(readings)
+        .unpivot([], list(columns), "column_name", "raw_value")
+        .groupBy("column_name", "raw_value")
+        .agg(F.count("*").alias("n_rows"))
     )
 
 
@@ -98,7 +36,7 @@ def explore_readings(spark: SparkSession, data_dir: str, output_dir: str | None
     stored = spark.read.parquet(READINGS.path(data_dir))
     types = dict(stored.dtypes)
     Workspace(spark, output_dir).save_json(COLUMN_TYPES, {name: types.get(name) for name in SOURCE_COLUMNS})
-    return profile_readings(READINGS.conform(stored))
+    return profile(with_markers_as_null(READINGS.conform(stored)).select(*SOURCE_COLUMNS))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +65,8 @@ def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every station's numeric columns in one pass, with quartiles from a fixed-size sketch."""
     return (
-        _numbers(READINGS.read(spark, data_dir))
+        with_markers_as_null(READINGS.read(spark, data_dir))
+        .unpivot("station_id", list(NUMERIC_COLUMNS), "column_name", "value")
         .where(F.col("value").isNotNull())
         .groupBy("station_id", "column_name")
         .agg(

@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanecast.errors import JobError, LeakageError
 from lanecast.functions.calendar import CALENDAR_FEATURES
 from lanecast.functions.weather import DESCRIPTION_PREFIX, KIND_PREFIX, indicator_names, kind_group
 from lanecast.plans.cleaning import WEATHER_MEASURES
@@ -34,10 +35,6 @@ NUMERIC_FEATURES = tuple(name for names in _FIXED_GROUPS.values() for name in na
 _INDICATOR_SOURCES = {"kind": "wm_feature", "description": "wd_feature"}
 
 
-class LeakageError(ValueError):
-    """Something that a forecast cannot know has reached a model's input."""
-
-
 def feature_group(feature: str) -> str:
     """``calendar``, ``weather``, ``kind``, ``description``, ``holiday`` or ``history``."""
     if feature.startswith(KIND_PREFIX):
@@ -47,7 +44,7 @@ def feature_group(feature: str) -> str:
     for group, names in _FIXED_GROUPS.items():
         if feature in names:
             return group
-    raise ValueError(f"{feature!r} is not a known feature")
+    raise JobError(f"{feature!r} is not a known feature")
 
 
 def feature_value(feature: str) -> Column:
@@ -80,7 +77,7 @@ class FeatureLists:
         used = with_indicator_names(cleaned).select(F.explode(F.array(*_INDICATOR_SOURCES.values())).alias("name"))
         indicators = sorted(row.name for row in used.dropna().distinct().take(MAX_LABELS + 1))
         if len(indicators) > MAX_LABELS:
-            raise ValueError(f"more than {MAX_LABELS} different weather labels; group them before encoding")
+            raise JobError(f"more than {MAX_LABELS} different weather labels; group them before encoding")
 
         def around(*groups: str) -> list[str]:
             chosen = [name for group in groups for name in indicators if feature_group(name) == group]

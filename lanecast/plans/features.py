@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.functions.calendar import CALENDAR_FEATURES, calendar_columns, day_name, day_part
-from lanecast.functions.clock import TEST_YEAR, is_train, split_name
+from lanecast.functions.clock import SPLITS, TEST_YEAR, is_train, split_name
 from lanecast.functions.reshape import row_per
 from lanecast.plans.cleaning import CLEANED, WEATHER_MEASURES, store_cleaned
 from lanecast.plans.feature_lists import NUMERIC_FEATURES, TARGET, FeatureLists, feature_value, with_indicator_names
 from lanecast.plans.history import HISTORY_FEATURES, HOUR_MEDIANS, fill_history, learn_hour_medians, with_history
 from lanecast.session import side_by_side
-from lanecast.sources.tables import STATION_TIME
+from lanecast.sources.tables import READINGS, STATION_TIME
 from lanecast.sources.workspace import Workspace
 
 FEATURE_ROWS = "processed/feature_rows"
@@ -100,6 +100,13 @@ class Features:
         side_by_side(workspace.spark, [save_report, *(partial(save_set, name) for name in FEATURE_SETS)])
         return self.rows.select(*FEATURE_COLUMNS)
 
+    def export(self, workspace: Workspace) -> None:
+        """Write each split of each set as CSV, such as ``processed/train_linear_csv``."""
+        for split in SPLITS:
+            rows = self.rows.where(F.col("split") == split)
+            for name, features in self.lists.sets.items():
+                workspace.save_csv(f"processed/{split}_{name}_csv", feature_set(rows, features).drop("split"))
+
     def null_report(self) -> DataFrame:
         """Per split and feature set, the rows and the null feature values among them."""
 
@@ -127,6 +134,11 @@ def build_feature_sets(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Features.from_readings(data_dir, workspace).publish(workspace)
 
 
+def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per split and feature set the rows that still hold a null, which no model can use."""
+    return Features.from_readings(data_dir, Workspace(spark)).null_report()
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar table: time fields, flags, cyclical encodings and display labels of every reported time."""
     time = F.col("date_time")

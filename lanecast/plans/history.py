@@ -36,31 +36,27 @@ def with_history(rows: DataFrame) -> DataFrame:
 
 
 def learn_hour_medians(history: DataFrame, keys: Sequence[str] = STATION_HOUR) -> DataFrame:
-    """Per key and history feature, the number of values (``n_values``) and their exact median (``fill_value``).
+    """Per key, the struct ``medians``: for each history feature, its ``n_values`` and their median ``fill_value``.
 
     A k-hour feature exists only where k hours hold just k rows. So the values of one station and hour of day are
-    limited by the calendar, however often the station reports, and the built-in median is safe.
+    limited by the calendar, however often the station reports, and the built-in exact median is safe.
     """
-    medians = history.groupBy(*keys).agg(
-        *(
-            F.struct(F.count(name).alias("n_values"), F.median(name).alias("fill_value")).alias(name)
-            for name in HISTORY_FEATURES
-        )
+    fits = (
+        F.struct(F.count(name).alias("n_values"), F.median(name).alias("fill_value")).alias(name)
+        for name in HISTORY_FEATURES
     )
-    return medians.unpivot(list(keys), list(HISTORY_FEATURES), "feature", "fit").select(*keys, "feature", "fit.*")
+    return history.groupBy(*keys).agg(F.struct(*fits).alias("medians"))
 
 
-def fill_history(history: DataFrame, medians: DataFrame, keys: Sequence[str] = STATION_HOUR) -> DataFrame:
-    """Replace null history features by their ``learn_hour_medians`` value, where there is one."""
-    fills = medians.groupBy(*keys).agg(
-        *(
-            F.max(F.when(F.col("feature") == name, F.col("fill_value"))).alias(f"{name}_fill")
-            for name in HISTORY_FEATURES
-        )
-    )
+def fill_history(history: DataFrame, medians: DataFrame) -> DataFrame:
+    """Replace null history features by their ``learn_hour_medians`` value, where there is one.
+
+    Give the medians as a stored table: Spark then broadcasts them while they are small, and beyond that can split a
+    busy station's side of the join.
+    """
     return (
-        history.join(fills, list(keys), "left")
-        .withColumns({name: F.coalesce(name, f"{name}_fill") for name in HISTORY_FEATURES})
+        history.join(medians, medians.drop("medians").columns, "left")
+        .withColumns({name: F.coalesce(name, f"medians.{name}.fill_value") for name in HISTORY_FEATURES})
         .select(*history.columns)
     )
 
@@ -107,7 +103,12 @@ def lag_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_hour_medians(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn each station's hour-of-day medians of the history features from the training years, and store them."""
-    return Workspace(spark, output_dir).save(HOUR_MEDIANS, learn_hour_medians(_training_history(spark, data_dir)))
+    stored = Workspace(spark, output_dir).save(HOUR_MEDIANS, learn_hour_medians(_training_history(spark, data_dir)))
+    return (
+        stored.select(*STATION_HOUR, "medians.*")
+        .unpivot(list(STATION_HOUR), list(HISTORY_FEATURES), "feature", "fit")
+        .select(*STATION_HOUR, "feature", "fit.*")
+    )
 
 
 def approx_hour_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def merge_by_severity(table: KeyedTable, accepted: DataFrame) -> DataFrame:
     """
     revision = table.next_revision()
     with cached(kept_readings(csv_feed.as_readings(accepted)).withColumnRenamed("ingest_seq", "line_id")) as incoming:
-        stored = table.rows_like(incoming).select(*STATION_TIME, F.col("severity").alias("to_beat"))
+        stored = table.rows_like(incoming, revision).select(*STATION_TIME, F.col("severity").alias("to_beat"))
         to_beat = F.col("to_beat")
         action = F.when(to_beat.isNull(), "insert").when(F.col("severity") < to_beat, "update")
         compared = incoming.join(stored, list(STATION_TIME), "left").withColumn("action", action)

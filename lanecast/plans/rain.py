@@ -64,8 +64,7 @@ def fit_rain_cap(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def approx_rain_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the cap with a fixed-size sketch instead of a sort, and count exactly what it would cut."""
     rain = F.col("rain_1h")
-    positive = kept_readings(READINGS.read(spark, data_dir), ["rain_1h"]).where(rain > 0).select(rain)
-    positive = staged(positive)
+    positive = staged(kept_readings(READINGS.read(spark, data_dir), ["rain_1h"]).where(rain > 0).select(rain))
     cap = F.lit(positive.agg(F.percentile_approx(rain, CAP_QUANTILE, SKETCH_ACCURACY)).first()[0]).cast("double")
     return positive.agg(
         F.count("*").alias("n_positive"),

@@ -2,7 +2,8 @@ WITH drifting AS (
     -- Rows lie one each in consecutive clock hours exactly where the drift stays the same.
     SELECT
         station_id, date_time, traffic_volume, traffic_volume::DOUBLE AS volume,
-        date_trunc('hour', date_time) - to_hours(row_number() OVER (PARTITION BY station_id ORDER BY date_time)) AS drift
+        date_trunc('hour', date_time)
+            - to_hours(row_number() OVER (PARTITION BY station_id ORDER BY date_time)) AS drift
     FROM {dedup_by_severity}
 )
 SELECT

@@ -20,7 +20,7 @@ SELECT
     later.valid_temp - earlier.valid_temp AS rise,
     coalesce(
         valid_temp,
-        earlier.valid_temp + rise * (place - earlier.place) / (later.place - earlier.place),
+        earlier.valid_temp + rise / (later.place - earlier.place) * (place - earlier.place),
         earlier.valid_temp
     ) AS temp_by_position
 FROM flanked

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanecast.operators.ordering import with_rank
 from lanecast.operators.quantiles import QUARTILES, distribution, quantiles
-from lanecast.session import small_frame
+from lanecast.session import small_frame, staged
 from lanecast.sources.tables import READINGS, STATION_TIME
 
 HISTOGRAM_BINS = 50
@@ -74,7 +74,7 @@ def _count_values(rows: DataFrame, column: str) -> DataFrame:
 def box_summary(rows: DataFrame, key: str, column: str) -> DataFrame:
     """Per key, the exact quartiles, whiskers and outlier counts of a box plot."""
     counts = distribution(rows, [key], column)
-    boxes = counts.groupBy(key).agg(F.sum("count").alias("n_values"), *quantiles(QUARTILES))
+    boxes = staged(counts.groupBy(key).agg(F.sum("count").alias("n_values"), *quantiles(QUARTILES)))
 
     value, q25, q75 = F.col("value"), F.col("q25"), F.col("q75")
     too_low, too_high = value < q25 - FENCE_WIDTHS * (q75 - q25), value > q75 + FENCE_WIDTHS * (q75 - q25)

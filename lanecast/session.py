@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lanecast.errors import JobError
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise JobError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lanecast-"))
     return context.getCheckpointDir()
 
@@ -57,7 +59,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: for wide rows of which later steps read only a few columns."""
+    """Like ``checkpointed``, but as Parquet, so that later steps can read single columns and Spark knows the size.
+
+    As the lookup side of a join, such a table is broadcast only while it is small. Beyond that, adaptive execution
+    can split the other side's hot keys, which it can't while an aggregation feeds the join directly.
+    """
     spark = rows.sparkSession
     path = new_folder(spark)
     rows.write.parquet(path)

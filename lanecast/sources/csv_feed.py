@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.text import MISSING_TEXTS, text_or_null
 from lanecast.operators.ordering import with_rank
+from lanecast.session import staged
 from lanecast.sources.tables import FEED_LINES, NUMERIC_COLUMNS, SOURCE_COLUMNS, ddl
 
 # Fields that stand for a missing value.
@@ -99,7 +100,7 @@ def read_csv_folder(spark: SparkSession, csv_dir: str, station_id: int = 0) -> D
         F.col("value").alias("raw_line"),
     )
     numbered = with_rank(lines, [], ["received_at", "file_name", "block", "place"], "line_id")
-    starts = numbered.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
+    starts = staged(numbered.groupBy("file_name").agg(F.min("line_id").alias("first_id")))
     return FEED_LINES.conform(
         numbered.join(starts, "file_name").withColumn("line_no", F.col("line_id") - F.col("first_id") + 1)
     )

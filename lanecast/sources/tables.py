@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanecast.errors import SchemaError
+
 # What a station reports, in the order of its CSV exports.
 SOURCE_COLUMNS = {
     "holiday": "string",
@@ -32,10 +34,6 @@ _CONVERTIBLE = {
 }
 
 
-class SchemaError(ValueError):
-    """A table lacks a declared column or holds it with an unusable type."""
-
-
 def ddl(columns: dict[str, str]) -> str:
     """Column names and types as a schema string."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
