@@ -1,7 +1,9 @@
 """The feature stage: calendar, weather and history features, split by year and filled from training data only."""
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +38,9 @@ FEATURE_COLUMNS = (
 RECORDED_FLAGS = {name: f"{name}_recorded" for name in HISTORY_FEATURES}
 
 
-def n_null(columns: tuple[str, ...]) -> Column:
-    """How many of a row's columns are null."""
-    return sum((F.col(name).isNull().cast("int") for name in columns), F.lit(0))
+def has_all(columns: Sequence[str]) -> Column:
+    """Whether none of these columns is null."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
 
 
 def unfilled_features(cleaned: DataFrame) -> DataFrame:
@@ -119,8 +121,8 @@ class Features:
             }
 
         # Indicators are never null, so both sets have the nulls of the numeric features.
-        by_split = self.rows.withColumn("n_null", n_null(NUMERIC_FEATURES)).groupBy("split")
-        return by_split.agg(row_per("feature_set", FEATURE_SETS, nulls))
+        n_null = sum(F.col(name).isNull().cast("int") for name in NUMERIC_FEATURES)
+        return self.rows.withColumn("n_null", n_null).groupBy("split").agg(row_per("feature_set", FEATURE_SETS, nulls))
 
 
 def run_features(workspace: Workspace, test_year: int = TEST_YEAR) -> DataFrame:

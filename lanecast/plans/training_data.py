@@ -11,7 +11,7 @@ from lanecast.models.inputs import TrainingPoints
 from lanecast.models.linear import LeastSquares
 from lanecast.models.store import Model
 from lanecast.plans.feature_lists import NUMERIC_FEATURES, TARGET, FeatureLists
-from lanecast.plans.features import FEATURE_SETS, Features, feature_set, n_null
+from lanecast.plans.features import FEATURE_SETS, Features, feature_set, has_all
 from lanecast.session import small_frame
 from lanecast.sources.workspace import Workspace
 
@@ -20,7 +20,7 @@ _SPLIT_SIZES = "split string, used_rows bigint, rows_with_nulls bigint, first_ye
 
 def is_complete() -> Column:
     """Whether a feature row has all its numbers, the target included."""
-    return n_null((*NUMERIC_FEATURES, TARGET)) == 0
+    return has_all([*NUMERIC_FEATURES, TARGET])
 
 
 def measure(model: Model, rows: DataFrame) -> dict[str, float | None]:
