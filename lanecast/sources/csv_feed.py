@@ -1,5 +1,7 @@
 """Station exports in CSV: one record per line, with the nine source columns."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from lanecast.sources.tables import FEED_LINES, NUMERIC_COLUMNS, SOURCE_COLUMNS,
 # Fields that stand for a missing value.
 MISSING_FIELDS = (*MISSING_TEXTS, "NaN")
 
+FAULTS = ("field_count", "bad_time", "bad_number")
+
 ACCEPTED_COLUMNS = {"line_id": "bigint", "station_id": "bigint", **SOURCE_COLUMNS, "received_at": "timestamp_ntz"}
 REJECTED_COLUMNS = {
     "line_id": "bigint",
@@ -34,49 +38,42 @@ _FIELDS = ddl(dict.fromkeys([*SOURCE_COLUMNS, "_miscounted"], "string"))
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"}
 
 
-def _typed(field: Column, kind: str) -> Column:
-    """The field's value, or null if it is misspelt or too large for its type."""
-    if kind == "string":
-        return field
-    value = F.when(field.rlike(rf"\A{_SPELLINGS[kind]}\z"), field.try_cast(kind))
-    return F.when(F.abs(value) < float("inf"), value) if kind == "double" else value
+def _is_readable(name: str) -> Column:
+    """Whether a field is spelt as its type demands, and fits it."""
+    field, kind = F.col(name), SOURCE_COLUMNS[name]
+    fits = F.abs(field.try_cast(kind)) < math.inf if kind == "double" else field.try_cast(kind).isNotNull()
+    return field.rlike(rf"\A{_SPELLINGS[kind]}\z") & fits
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed source columns, a ``status`` of skipped, accepted or rejected, and a rejection's ``reason``.
+    """Add each line's ``verdict``, which is skipped, accepted or one of the ``FAULTS``, and its typed source columns.
 
     Blank lines and headers, wherever they stand, are skipped. Text keeps its case and padding.
     """
     line = F.col("raw_line")
     fields = {name: text_or_null(F.col(name), MISSING_FIELDS) for name in SOURCE_COLUMNS}
-    typed = F.struct(*(_typed(fields[name], kind).alias(name) for name, kind in SOURCE_COLUMNS.items()))
-
-    is_skipped = line.isNull() | (F.trim(line) == "") | F.col("date_time").eqNullSafe("date_time")
-    unreadable = [fields[name].isNotNull() & F.col("_typed")[name].isNull() for name in NUMERIC_COLUMNS]
-    reason = (
-        F.when(is_skipped, None)
+    verdict = (
+        F.when(line.isNull() | (F.trim(line) == "") | (F.col("date_time") == "date_time"), "skipped")
         .when(F.col("_miscounted").isNotNull(), "field_count")
-        .when(F.col("_typed.date_time").isNull(), "bad_time")
-        .when(F.greatest(*unreadable), "bad_number")
-    )
-    status = F.when(is_skipped, "skipped").when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    # One-element generators keep the optimizer from copying the parsing into every later filter condition.
-    return (
-        lines.select("*", F.inline(F.array(F.from_csv(line, _FIELDS, _CSV_OPTIONS))))
-        .withColumn("_typed", F.explode(F.array(typed)))
-        .withColumn("reason", reason)
-        .select(*lines.columns, "_typed.*", status.alias("status"), "reason")
+        .when(~_is_readable("date_time"), "bad_time")
     )
+    for name in NUMERIC_COLUMNS:
+        verdict = verdict.when(~_is_readable(name) & ~F.col(name).isin(*MISSING_FIELDS), "bad_number")
+
+    # A one-element generator keeps the optimizer from repeating the split in every later filter condition.
+    split = lines.select("*", F.inline(F.array(F.from_csv(line, _FIELDS, _CSV_OPTIONS))))
+    typed = (fields[name].try_cast(kind).alias(name) for name, kind in SOURCE_COLUMNS.items())
+    return split.select(*lines.columns, verdict.otherwise("accepted").alias("verdict"), *typed)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed rows of the accepted lines."""
-    return parsed.where(F.col("status") == "accepted").select(*ACCEPTED_COLUMNS)
+    return parsed.where(F.col("verdict") == "accepted").select(*ACCEPTED_COLUMNS)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The rejected lines, whole, with their place and reason."""
-    return parsed.where(F.col("status") == "rejected").select(*REJECTED_COLUMNS)
+    """The faulty lines, whole, with their place and reason."""
+    return parsed.where(F.col("verdict").isin(*FAULTS)).withColumnRenamed("verdict", "reason").select(*REJECTED_COLUMNS)
 
 
 def as_readings(accepted_rows: DataFrame) -> DataFrame:

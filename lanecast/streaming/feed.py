@@ -9,8 +9,8 @@ from lanecast.sources.tables import FEED_LINES
 from lanecast.sources.workspace import Workspace
 from lanecast.streaming.incremental import IncrementalJob, accumulate
 
-_STATUSES = ("skipped", "accepted", "rejected")
-_COUNTS = ("n_lines", *(f"n_{status}" for status in _STATUSES))
+_VERDICTS = {"n_skipped": ("skipped",), "n_accepted": ("accepted",), "n_rejected": csv_feed.FAULTS}
+_COUNTS = ("n_lines", *_VERDICTS)
 
 
 class FeedLoader(IncrementalJob):
@@ -31,14 +31,14 @@ class FeedLoader(IncrementalJob):
         self.ledger = self.table("ledger", ledger, ["file_name"])
 
     def apply(self, batch: DataFrame, revision: int) -> None:
-        is_accepted = F.col("status") == "accepted"
+        is_accepted = F.col("verdict") == "accepted"
         with cached(csv_feed.parse_lines(batch)) as parsed:
             self.readings.upsert(csv_feed.accepted(parsed), revision)
             self.rejected.upsert(csv_feed.rejected(parsed), revision)
             entries = parsed.select(
                 "file_name",
                 F.lit(1).alias("n_lines"),
-                *((F.col("status") == status).cast("int").alias(f"n_{status}") for status in _STATUSES),
+                *(F.col("verdict").isin(*verdicts).cast("int").alias(name) for name, verdicts in _VERDICTS.items()),
                 F.when(is_accepted, F.col("date_time")).alias("first_time"),
                 F.when(is_accepted, F.col("date_time")).alias("last_time"),
                 F.when(is_accepted, F.col("traffic_volume").cast("decimal(38)")).alias("total_volume"),

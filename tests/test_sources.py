@@ -47,7 +47,7 @@ def parse(spark, lines):
 
 @pytest.mark.parametrize("verdict", VERDICTS)
 def test_each_line_gets_the_first_verdict_that_applies(spark, verdict):
-    found = {row.raw_line: row.reason or row.status for row in parse(spark, VERDICTS[verdict])}
+    found = {row.raw_line: row.verdict for row in parse(spark, VERDICTS[verdict])}
     assert found == dict.fromkeys(VERDICTS[verdict], verdict)
 
 
