@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,25 @@ from lanecast.plans.audit import run_audit
 from lanecast.plans.cleaning import export_cleaned
 from lanecast.plans.features import Features
 from lanecast.plans.ingest import ingest_csv_folder
+from lanecast.plans.requests import TYPED_HISTORY
+from lanecast.plans.scoring import answer_request
 from lanecast.plans.selection import SELECTION_PERIODS
 from lanecast.plans.stages import STAGES, Stages
-from lanecast.session import build_session
+from lanecast.session import build_session, end_session
 from lanecast.sources.workspace import Workspace
 
+# What a request holds unless the user says otherwise: a dry, mild morning with average traffic.
+_REQUEST_DEFAULTS = {
+    "target_hour": 8,
+    "weather_label": "clear",
+    "weather_desc": "",
+    "temp_c": 15.0,
+    "rain_1h": 0.0,
+    "snow_1h": 0.0,
+    "clouds_all": 0,
+    **dict.fromkeys(TYPED_HISTORY.values(), 3000),
+}
+
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the stages from raw readings to scored requests, skipping those that have finished."""
@@ -42,6 +57,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest_csv_folder(spark, options.input, options.output, options.station_id)
 
 
+def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Forecast one hour with the published model."""
+    return answer_request(Workspace(spark, options.output), vars(options))
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check the stored features for leakage; a violation ends with a failure status."""
     return run_audit(Workspace(spark, options.output), options.test_year)
@@ -84,6 +104,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "folder with CSV files, optionally in station_id=<number> subfolders")
     ingest.add_argument("--station-id", type=int, default=0, help="the station, if there are no such subfolders")
 
+    forecast = command("forecast", _forecast, None)
+    forecast.add_argument("--target-date", type=date.fromisoformat, required=True, help="such as 2018-07-04")
+    forecast.add_argument("--is-holiday", action="store_true")
+    for field, default in _REQUEST_DEFAULTS.items():
+        flag = "--" + field.replace("_", "-")
+        forecast.add_argument(flag, type=type(default), default=default, help="default: %(default)r")
+
     for dated in (run, command("audit", _audit, None)):
         dated.add_argument("--test-year", type=int, default=TEST_YEAR, help="the first year of the test period")
     command("export", _export, None)
@@ -93,9 +120,12 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command, show the start of its result, and return the exit status."""
     options = _parser().parse_args(arguments)
+    spark = build_session()
     try:
-        options.action(build_session(), options).show(truncate=40)
+        options.action(spark, options).show(truncate=40)
     except JobError as error:
         print(f"lanecast: {error}", file=sys.stderr)
         return 1
+    finally:
+        end_session(spark)
     return 0

@@ -23,8 +23,10 @@ def feature_array(features: Sequence[str]) -> Column:
 
 def as_points(rows: DataFrame, features: Sequence[str], target: str, *keys: str) -> DataFrame:
     """The keys, ``x``, the target as ``label``, and a ``row_hash`` that spreads and orders rows alike in every run."""
-    row_hash = F.xxhash64(*map(column_named, rows.columns)).alias("row_hash")
-    return rows.select(*keys, row_hash, feature_array(features), F.col(target).cast("double").alias("label"))
+    others = sorted(set(rows.columns) - set(features))
+    return rows.select(*others, feature_array(features)).select(
+        *keys, F.xxhash64("x", *others).alias("row_hash"), "x", F.col(target).cast("double").alias("label")
+    )
 
 
 @dataclass(frozen=True)

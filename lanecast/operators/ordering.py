@@ -7,7 +7,7 @@ equal size, each slice is counted on its own, and a group that spans slices adds
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanecast.session import checkpointed
@@ -18,33 +18,33 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``preceding``, the summed weight of the group's earlier rows, and ``total``, that of all its rows.
 
-    ``keys`` must not be null, and ``order`` must tell a group's rows apart.
+    ``order`` must tell a group's rows apart.
     """
-    piece = ["_slice", *keys]
-    in_piece = Window.partitionBy(*piece).orderBy(*order)
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     # Slice borders come from a sample, so they are pinned before two branches of the plan rely on them.
     sliced = checkpointed(
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumns({**_totals(weight, in_piece), "_opens_piece": F.row_number().over(in_piece) == 1})
-    )
+        .withColumns(_totals(weight, in_slice))
+    ).withColumn("_group", F.struct(*keys))
 
-    across_pieces = _totals(F.col("total"), Window.partitionBy(*keys).orderBy("_slice"))
-    spanning = (
-        sliced.where("_opens_piece")
-        .select(*piece, "total", across_pieces["preceding"].alias("_offset"), across_pieces["total"].alias("_whole"))
-        .where(F.col("_whole") != F.col("total"))
-        .drop("total")
+    # Only a slice's first and last group can reach into another slice, so two rows per slice bound the broadcast.
+    piece = F.struct("_group", "total")
+    across_slices = _totals(F.col("total"), Window.partitionBy("_group").orderBy("_slice"))
+    borders = (
+        sliced.where(F.col("preceding") == 0)
+        .groupBy("_slice")
+        .agg(F.inline(F.array_distinct(F.array(F.min(piece), F.max(piece)))))
+        .select("_slice", "_group", across_slices["preceding"].alias("_offset"), across_slices["total"].alias("_whole"))
     )
-    # Only a slice's first and last group can reach into another slice: at most two rows per slice are broadcast.
-    return sliced.join(F.broadcast(spanning), piece, "left").select(
+    return sliced.join(F.broadcast(borders), ["_slice", "_group"], "left").select(
         *rows.columns,
         (F.col("preceding") + F.coalesce("_offset", F.lit(0))).alias("preceding"),
         F.coalesce("_whole", "total").alias("total"),
     )
 
 
-def _totals(weight: Column, ordered: Window) -> dict[str, Column]:
+def _totals(weight: Column, ordered: WindowSpec) -> dict[str, Column]:
     return {
         "preceding": F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - weight,
         "total": F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),

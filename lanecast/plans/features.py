@@ -98,7 +98,7 @@ class Features:
         def save_set(name: str) -> None:
             workspace.save(FEATURE_SETS[name], feature_set(self.rows, self.lists.sets[name]), partition_by="split")
 
-        save_report = partial(workspace.save_report, NULL_REPORT, self.null_report(), order="split")
+        save_report = partial(workspace.save_report, NULL_REPORT, self.null_report(), order=["split", "feature_set"])
         side_by_side(workspace.spark, [save_report, *(partial(save_set, name) for name in FEATURE_SETS)])
         return self.rows.select(*FEATURE_COLUMNS)
 

@@ -2,10 +2,12 @@
 SELECT normalised.*, coalesce(severity, 11) AS severity
 FROM (
     SELECT * REPLACE (
-        nullif(lower(regexp_replace(weather_main, padding, '', 'g')), '') AS weather_main,
-        nullif(lower(regexp_replace(weather_description, padding, '', 'g')), '') AS weather_description
+        nullif(lower(regexp_replace(weather_main, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')), '')
+            AS weather_main,
+        nullif(lower(regexp_replace(weather_description, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')), '')
+            AS weather_description
     )
-    FROM (SELECT *, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$' AS padding FROM {marked_readings})
+    FROM {marked_readings}
     WHERE date_time IS NOT NULL
 ) AS normalised
 LEFT JOIN {severities} USING (weather_main)

@@ -1,9 +1,11 @@
 WITH normalised AS (
     SELECT * REPLACE (
-        nullif(lower(regexp_replace(weather_main, padding, '', 'g')), '') AS weather_main,
-        nullif(lower(regexp_replace(weather_description, padding, '', 'g')), '') AS weather_description
+        nullif(lower(regexp_replace(weather_main, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')), '')
+            AS weather_main,
+        nullif(lower(regexp_replace(weather_description, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')), '')
+            AS weather_description
     )
-    FROM (SELECT *, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$' AS padding FROM {ingest_csv_feed})
+    FROM {ingest_csv_feed}
 ), candidates AS (
     SELECT * FROM {dedup_by_severity}
     UNION ALL BY NAME

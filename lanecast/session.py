@@ -14,11 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lanecast.errors import JobError
+from lanecast.sources import files
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"lanecast-{uuid.uuid4().hex}"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -50,8 +53,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/lanecast-{uuid.uuid4().hex}"
+    """An unused path in this process's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{uuid.uuid4().hex}"
+
+
+def end_session(spark: SparkSession) -> None:
+    """Remove what this process wrote under ``new_folder`` paths, and stop the session."""
+    if spark.sparkContext.getCheckpointDir() is not None:
+        file_system, own_folder = files.locate(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+        file_system.delete(own_folder, True)
+    spark.stop()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

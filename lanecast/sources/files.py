@@ -5,7 +5,7 @@ import json
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as a Hadoop object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -13,13 +13,13 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -27,7 +27,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(content)
@@ -42,7 +42,7 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a file that holds one JSON document."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)

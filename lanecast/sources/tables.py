@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanecast.errors import SchemaError
+from lanecast.errors import JobError, SchemaError
+from lanecast.sources import files
 
 # What a station reports, in the order of its CSV exports.
 SOURCE_COLUMNS = {
@@ -71,6 +72,8 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The whole table, checked against the declaration."""
+        if not files.exists(spark, self.path(data_dir)):
+            raise JobError(f"{data_dir} has no table {self.file_name}")
         return self.conform(spark.read.parquet(self.path(data_dir)))
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:

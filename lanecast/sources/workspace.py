@@ -49,7 +49,7 @@ class Workspace:
         """Write rows as a folder of CSV files, each with a header."""
         rows.write.options(**_CSV_OPTIONS).csv(self.path(name), mode="overwrite")
 
-    def save_report(self, name: str, summary: DataFrame, order: str) -> None:
+    def save_report(self, name: str, summary: DataFrame, order: str | list[str]) -> None:
         """Write a short summary, such as a row per model or feature, as one sorted CSV file."""
         self.save_csv(name, summary.coalesce(1).sortWithinPartitions(order))
 

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, defined, frame
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
     monkeypatch.setattr("lanecast.cli.build_session", lambda: spark)
+    monkeypatch.setattr("lanecast.cli.end_session", lambda _: None)
 
 
 def test_from_one_csv_file_to_audited_feature_sets_in_csv(spark, tmp_path, capsys):
