@@ -1,0 +1,209 @@
+"""Fitting boosted trees on rows spread over any number of partitions, with one Spark job per tree.
+
+Every level of every tree needs sums over all rows. MLlib runs a job for each, 1,800 for 300 trees of depth 6, and
+it doesn't shrink the first tree. Here consecutive trees are staggered: each pass over the rows starts one tree,
+deepens those under way by a level, and finishes one. A tree's upper splits are thus chosen on residuals a few trees
+old, but its leaf values always correct the sum of all earlier trees.
+
+Node i of a tree has the children 2i+1 and 2i+2. Each tree under way is at another level, so their open nodes have
+different numbers and can share one table of sums.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
+from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
+from typing import NamedTuple, TypeVar
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Row
+
+from lanecast.models import trees
+from lanecast.models.inputs import TrainingPoints
+from lanecast.models.settings import BoostingSettings
+from lanecast.models.shipping import ship_package
+from lanecast.models.tree_tables import Ensemble
+
+T = TypeVar("T")
+
+# Finished trees are applied afresh in each pass until this many can be worked into the cached residuals.
+TREES_PER_REFRESH = 20
+
+# Partial sums are added up in levels, so that no machine receives more than about this many.
+FAN_IN = 64
+
+
+class _Block(NamedTuple):
+    """One partition's rows: their features, what is left of their labels, and their bins."""
+
+    number: int
+    x: np.ndarray
+    residual: np.ndarray
+    codes: np.ndarray | None = None
+
+    def corrected_by(self, finished: list[np.ndarray], max_depth: int) -> "_Block":
+        return self._replace(residual=self.residual - trees.predict(finished, self.x, max_depth))
+
+
+def _blocks(points: TrainingPoints) -> RDD[_Block]:
+    """The points as an RDD of arrays. Hundreds of passes would each pay to convert a DataFrame's rows again."""
+    ship_package(points.rows.sparkSession)
+    layout = np.dtype([("x", "f4", (len(points.features),)), ("label", "f8")])
+
+    def pack(number: int, rows: Iterable[Row]) -> Iterator[_Block]:
+        packed = np.fromiter(map(tuple, rows), layout)
+        if len(packed):
+            yield _Block(number, packed["x"].copy(), packed["label"].copy())
+
+    return points.rows.select("x", "label").rdd.mapPartitionsWithIndex(pack)
+
+
+def _combined(partials: RDD[T], combine: Callable[[T, T], T] = np.add) -> T:
+    return partials.treeReduce(combine, depth=math.ceil(math.log(partials.getNumPartitions() + 1, FAN_IN)))
+
+
+class _CachedBlocks:
+    """Blocks kept in the executors between passes. A lost one is derived again from the checkpointed points."""
+
+    def __init__(self, blocks: RDD[_Block]):
+        self.current, self._outdated = blocks.persist(StorageLevel.MEMORY_AND_DISK), []
+
+    def change(self, changed: Callable[[_Block], _Block]) -> None:
+        """Replace every block as part of the next pass."""
+        self._outdated.append(self.current)
+        self.current = self.current.map(changed).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def total(self, measure: Callable[[_Block], T], combine: Callable[[T, T], T] = np.add) -> T:
+        """One pass: measure every block and combine the results."""
+        result = _combined(self.current.map(measure), combine)
+        while self._outdated:
+            self._outdated.pop().unpersist()
+        return result
+
+    def close(self) -> None:
+        for blocks in (*self._outdated, self.current):
+            blocks.unpersist()
+
+
+def _shared_bins(blocks: _CachedBlocks) -> trees.Bins:
+    """Bin edges from one block, a random part of the rows, plus the extremes of all, so no rare label is missed."""
+    negated_least, greatest = blocks.total(lambda block: [-block.x.min(0), block.x.max(0)], np.maximum)
+    return blocks.current.map(lambda block: trees.Bins(np.vstack([block.x, -negated_least, greatest]))).first()
+
+
+class _Tally(NamedTuple):
+    """Counts and residual sums of sampled rows, as the two rows of each array.
+
+    ``nodes`` are the open nodes, ``slots`` their bins, and ``leaves`` those of the tree that is being finished.
+    """
+
+    nodes: np.ndarray
+    slots: np.ndarray
+    leaves: np.ndarray
+
+    def plus(self, other: "_Tally") -> "_Tally":
+        return _Tally(*map(np.add, self, other))
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """The trees under way, by level, and the finished ones that the cached residuals don't reflect yet."""
+
+    number: int
+    settings: BoostingSettings
+    bins: trees.Bins
+    growing: dict[int, np.ndarray]
+    pending: list[np.ndarray]
+
+    def tally(self, block: _Block) -> _Tally:
+        """One block's sums. A tree draws the same sample in each of its passes."""
+        depth = self.settings.max_depth
+        residual = block.corrected_by(self.pending, depth).residual
+        n_inner = 2**depth - 1
+        tally = _Tally(*(np.zeros((2, size)) for size in (n_inner, n_inner * len(self.bins), 2 * n_inner + 1)))
+
+        def add(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+            for total, values in zip(totals, (None, residual[rows].repeat(places.shape[1]))):
+                found = np.bincount(places.ravel(), values)
+                total[: len(found)] += found
+
+        for level, tree in self.growing.items():
+            node = trees.locate(tree, block.x, level)
+            rng = np.random.default_rng([self.settings.random_state, self.number - level, block.number])
+            rows = np.flatnonzero(rng.random(len(node)) < self.settings.subsample)
+            if level == depth:
+                add(tally.leaves, node[rows, None], rows)
+            else:
+                rows = rows[_level(node[rows]) == level]
+                add(tally.nodes, node[rows, None], rows)
+                add(tally.slots, node[rows, None] * len(self.bins) + block.codes[rows], rows)
+        return tally
+
+    def deepen(self, tally: _Tally) -> None:
+        """Split the open nodes of every tree under way."""
+        counts, residuals = tally.slots
+        used = np.flatnonzero(counts > 0)
+        used = used[used % len(self.bins) > 0]
+        in_slot = trees.Sums(rows=counts[used], weight=counts[used], target=residuals[used])
+        in_node = trees.Sums(rows=tally.nodes[0], weight=tally.nodes[0], target=tally.nodes[1])
+        nodes, chosen, _ = self.bins.best_splits(used, in_slot, in_node, self.settings.min_samples_leaf)
+        just_below_edge = np.nextafter(self.bins.edge[chosen], np.float32(-np.inf))
+        for level, tree in self.growing.items():
+            own = _level(nodes) == level
+            trees.branch(tree, nodes[own], self.bins.feature[chosen[own]], just_below_edge[own], 2 * nodes[own] + 1)
+
+
+def _level(nodes: np.ndarray) -> np.ndarray:
+    return np.frexp(nodes + 1)[1] - 1
+
+
+def _finish(tree: np.ndarray, tally: _Tally, learning_rate: float, gains: np.ndarray) -> None:
+    """Set the tree's values from the current residuals, and credit its splits' gains to their features."""
+    counts, residuals = tally.leaves.copy()
+    splits = np.flatnonzero(tree["left"] != np.arange(len(tree)))
+    for node in splits[::-1]:
+        children = [tree["left"][node], tree["right"][node]]
+        counts[node], residuals[node] = counts[children].sum(), residuals[children].sum()
+    means = residuals / np.maximum(counts, 1)
+    tree["value"] = learning_rate * means
+    for children in (tree["left"][splits], tree["right"][splits]):
+        np.add.at(gains, tree["feature"][splits], counts[children] * (means[children] - means[splits]) ** 2)
+
+
+def boost(settings: BoostingSettings, points: TrainingPoints) -> Ensemble:
+    """Fit the trees. Only sums, whose size the settings and the bins fix, ever leave the executors."""
+    depth, n_trees = settings.max_depth, settings.n_estimators
+    grown = [trees.leaves(np.zeros(2 ** (depth + 1) - 1)) for _ in range(n_trees)]
+    gains = np.zeros(len(points.features))
+
+    with closing(_CachedBlocks(_blocks(points))) as blocks:
+        bins = _shared_bins(blocks)
+        mean = float(blocks.total(lambda block: block.residual.sum())) / points.n_rows
+        blocks.change(lambda block: block._replace(residual=block.residual - mean, codes=bins.encode(block.x)))
+
+        pending = []
+        for number in range(n_trees + depth):
+            if len(pending) == TREES_PER_REFRESH:
+                blocks.change(partial(_Block.corrected_by, finished=pending, max_depth=depth))
+                pending = []
+            growing = {level: grown[number - level] for level in range(depth + 1) if 0 <= number - level < n_trees}
+            this_pass = _Pass(number, settings, bins, growing, pending)
+            tally = blocks.total(this_pass.tally, _Tally.plus)
+            this_pass.deepen(tally)
+            if depth in growing:
+                _finish(growing[depth], tally, settings.learning_rate, gains)
+                pending.append(growing[depth])
+    return Ensemble(mean, grown, gains)
+
+
+def rmse_by_size(ensemble: Ensemble, points: TrainingPoints) -> list[float]:
+    """The error of the ensemble cut after its first, second, ... tree, all from one pass over the points."""
+
+    def squared_errors(block: _Block) -> list[float]:
+        corrections = (trees.predict([tree], block.x) for tree in ensemble.trees)
+        return [np.sum((block.residual - ensemble.base - so_far) ** 2) for so_far in accumulate(corrections)]
+
+    return np.sqrt(np.divide(_combined(_blocks(points).map(squared_errors)), points.n_rows)).tolist()

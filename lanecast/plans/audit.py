@@ -42,7 +42,7 @@ def _true_history(cleaned: DataFrame) -> DataFrame:
 
 
 def leakage_checks(cleaned: DataFrame, features: Features, test_year: int = TEST_YEAR) -> DataFrame:
-    """Seven checks, each with the things checked and the violations among them. Filled-in medians aren't judged."""
+    """Seven checks, each with the things checked and the violations among them. Filled-in medians don't count."""
     time, in_train = F.col("date_time"), F.col("split") == "train"
     recorded = {name: F.col(flag) for name, flag in RECORDED_FLAGS.items()}
 

@@ -13,7 +13,7 @@ from lanecast.operators.dedup import first_per_key
 from lanecast.operators.interpolation import by_position, by_time, with_neighbours
 from lanecast.operators.profile import profile
 from lanecast.operators.series import Series
-from lanecast.plans.duplicates import distinct_readings, kept_readings
+from lanecast.plans.duplicates import REPORTED_VALUES, distinct_readings, kept_readings
 from lanecast.plans.quality import quality_report
 from lanecast.plans.rain import learn_rain_cap
 from lanecast.session import side_by_side, staged
@@ -57,7 +57,7 @@ class Cleaning:
     @classmethod
     def of(cls, readings: DataFrame, sealed_year: int | None = None) -> "Cleaning":
         """De-duplicate the readings once and learn the cap. Exact copies need no step of their own: they lose ties."""
-        kept = staged(kept_readings(READINGS.conform(readings)))
+        kept = staged(kept_readings(READINGS.conform(readings)).select(*STATION_TIME, *REPORTED_VALUES))
         visible = kept if sealed_year is None else kept.where(is_train(F.col("date_time"), sealed_year))
         return cls(readings, kept, learn_rain_cap(visible), sealed_year)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanecast.functions.bands import HEAVY_FROM, SEVERE_FROM, band_name, band_number
+from lanecast.functions.bands import HEAVY, SEVERE, band_name, band_number
 from lanecast.functions.calendar import is_rush_hour
 from lanecast.functions.clock import hour_number, hour_start, is_train
 from lanecast.operators.runs import hour_runs
@@ -32,11 +32,11 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     volume, hour = F.col("traffic_volume"), hour_number(F.col("date_time"))
     congested = (
         full_hour_volumes(READINGS.read(spark, data_dir))
-        .where(volume >= HEAVY_FROM)
+        .where(volume >= HEAVY.start)
         .select(
             "station_id",
             hour.alias("hour"),
-            (volume >= SEVERE_FROM).cast("long").alias("severe_hours"),
+            (volume >= SEVERE.start).cast("long").alias("severe_hours"),
             F.struct((-volume).alias("negated_volume"), "date_time").alias("peak"),
         )
     )

@@ -85,7 +85,7 @@ class Features:
     @staticmethod
     def exist_in(workspace: Workspace) -> bool:
         """Whether ``derive`` has run to its end in the workspace."""
-        return workspace.has(f"{FEATURE_ROWS}/_SUCCESS")
+        return workspace.has_table(FEATURE_ROWS)
 
     @classmethod
     def load(cls, workspace: Workspace) -> "Features":

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         request_id,
         concat_ws(
@@ -20,5 +20,5 @@ WITH judged AS (
     FROM forecast_requests LEFT JOIN form_options ON form_field = 'weather_main' AND option_label = weather_label
 )
 SELECT request_id, count(*) AS n_copies, failed = '' AS is_valid, nullif(failed, '') AS failed_fields
-FROM judged
+FROM checked
 GROUP BY ALL

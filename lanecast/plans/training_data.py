@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lanecast.errors import LeakageError
 from lanecast.functions.metrics import regression_metrics
+from lanecast.models.families import Model
 from lanecast.models.inputs import TrainingPoints
 from lanecast.models.linear import LeastSquares
-from lanecast.models.store import Model
 from lanecast.plans.feature_lists import NUMERIC_FEATURES, TARGET, FeatureLists
 from lanecast.plans.features import FEATURE_SETS, Features, feature_set, has_all
 from lanecast.session import small_frame

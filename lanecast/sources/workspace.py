@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lanecast.errors import JobError
 from lanecast.session import new_folder
 from lanecast.sources import files
 
@@ -36,13 +37,19 @@ class Workspace:
         """Whether anything has been written under the name."""
         return files.exists(self.spark, self.path(name))
 
+    def has_table(self, name: str) -> bool:
+        """Whether a table has been written to its end under the name."""
+        return self.has(f"{name}/_SUCCESS")
+
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as read back, with any partition column last."""
         rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def load(self, name: str) -> DataFrame:
-        """Read a Parquet table."""
+        """Read a Parquet table, unless it is absent or half-written."""
+        if not self.has_table(name):
+            raise JobError(f"{self.root} has no complete table {name}; run the job that writes it first")
         return self.spark.read.parquet(self.path(name))
 
     def save_csv(self, name: str, rows: DataFrame) -> None:
