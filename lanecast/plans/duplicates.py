@@ -112,6 +112,7 @@ def duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_label_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which weather kinds are reported together, the main cause of repeated times."""
+    # The sets are merged map-side and hold each kind once, so repeats don't make them grow.
     return (
         ranked_readings(READINGS.read(spark, data_dir))
         .groupBy(*STATION_TIME)
