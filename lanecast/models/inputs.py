@@ -17,8 +17,12 @@ MAX_PARTITION_ROWS = 500_000
 
 
 def feature_array(features: Sequence[str]) -> Column:
-    """The features as one single-precision array called ``x``, in the given order."""
-    return F.array(*map(column_named, features)).cast("array<float>").alias("x")
+    """The features as one single-precision array called ``x``, in the given order.
+
+    Casting through ``transform`` keeps this long expression out of a stage's fused method, which the JVM would
+    otherwise find too large to compile.
+    """
+    return F.transform(F.array(*map(column_named, features)), lambda value: value.cast("float")).alias("x")
 
 
 def as_points(rows: DataFrame, features: Sequence[str], target: str, *keys: str) -> DataFrame:

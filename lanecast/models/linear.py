@@ -75,12 +75,10 @@ def _solve(factor: np.ndarray, chosen: Sequence[int]) -> np.ndarray:
     return np.concatenate([[(y[0] - x[0] @ coefficients) / factor[0, 0]], coefficients])
 
 
-def _weighted_sum(intercept: Column, terms: list[Column]) -> Column:
-    """Added up in pairs, since a chain of thousands of terms would nest too deeply for Spark to analyse."""
-    terms = [intercept, *terms]
-    while len(terms) > 1:
-        terms = [sum(terms[place + 1 : place + 2], terms[place]) for place in range(0, len(terms), 2)]
-    return terms[0]
+def prediction_from(weights: Column, features: Sequence[str]) -> Column:
+    """A row's prediction from an array of weights: the intercept, then a coefficient for each feature."""
+    terms = F.zip_with(weights, F.array(F.lit(1.0), *map(column_named, features)), lambda weight, value: weight * value)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 @dataclass(frozen=True)
@@ -96,9 +94,8 @@ class LinearModel:
 
     def prediction(self, without: Sequence[str] = ()) -> Column:
         """The prediction as a native expression, optionally leaving out some features' terms."""
-        weights = zip(self.features, self.coefficients)
-        terms = [column_named(name) * weight for name, weight in weights if name not in without]
-        return _weighted_sum(F.lit(self.intercept), terms)
+        kept = {name: weight for name, weight in zip(self.features, self.coefficients) if name not in without}
+        return prediction_from(F.lit([self.intercept, *kept.values()]), list(kept))
 
     def transform(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as column ``output``."""
@@ -141,8 +138,3 @@ def fit_per_key(rows: DataFrame, key: str, features: Sequence[str], target: str)
 
     own_key = F.col("key").cast(rows.schema[key].dataType).alias(key)
     return _factors(rows, F.col(key), features, target).select(own_key, solve("factor").alias("weights"))
-
-
-def prediction_from(weights: Column, features: Sequence[str]) -> Column:
-    """The prediction for a row that has been joined to its ``fit_per_key`` weights."""
-    return _weighted_sum(weights[0], [column_named(name) * weights[place] for place, name in enumerate(features, 1)])

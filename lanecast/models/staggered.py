@@ -18,6 +18,7 @@ from itertools import accumulate
 from typing import NamedTuple, TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Row
 
@@ -25,7 +26,7 @@ from lanecast.models import trees
 from lanecast.models.inputs import TrainingPoints
 from lanecast.models.settings import BoostingSettings
 from lanecast.models.shipping import ship_package
-from lanecast.models.tree_tables import Ensemble
+from lanecast.models.tree_tables import Ensemble, as_matrix
 
 T = TypeVar("T")
 
@@ -51,14 +52,18 @@ class _Block(NamedTuple):
 def _blocks(points: TrainingPoints) -> RDD[_Block]:
     """The points as an RDD of arrays. Hundreds of passes would each pay to convert a DataFrame's rows again."""
     ship_package(points.rows.sparkSession)
-    layout = np.dtype([("x", "f4", (len(points.features),)), ("label", "f8")])
+    n_features = len(points.features)
 
-    def pack(number: int, rows: Iterable[Row]) -> Iterator[_Block]:
-        packed = np.fromiter(map(tuple, rows), layout)
-        if len(packed):
-            yield _Block(number, packed["x"].copy(), packed["label"].copy())
+    def to_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"x": [as_matrix(batch["x"]).tobytes()], "y": [batch["label"].to_numpy().tobytes()]})
 
-    return points.rows.select("x", "label").rdd.mapPartitionsWithIndex(pack)
+    def to_block(number: int, batches: Iterable[Row]) -> Iterator[_Block]:
+        if columns := [b"".join(column) for column in zip(*batches)]:
+            x, y = np.frombuffer(columns[0], np.float32), np.frombuffer(columns[1], np.float64)
+            yield _Block(number, x.reshape(-1, n_features), y)
+
+    return points.rows.mapInArrow(to_bytes, "x binary, y binary").rdd.mapPartitionsWithIndex(to_block)
 
 
 def _combined(partials: RDD[T], combine: Callable[[T, T], T] = np.add) -> T:

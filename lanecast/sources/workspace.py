@@ -7,6 +7,9 @@ from lanecast.errors import JobError
 from lanecast.session import new_folder
 from lanecast.sources import files
 
+# Whatever the session's defaults, a table is replaced as a whole and marked when it is complete.
+_TABLE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 # Standard quoting, with padding and fractions of seconds kept, so that a CSV file reads back unchanged.
 _CSV_OPTIONS = {
     "header": True,
@@ -37,13 +40,17 @@ class Workspace:
         """Whether anything has been written under the name."""
         return files.exists(self.spark, self.path(name))
 
+    def names_in(self, name: str) -> list[str]:
+        """What lies directly inside a folder."""
+        return files.names_in(self.spark, self.path(name))
+
     def has_table(self, name: str) -> bool:
         """Whether a table has been written to its end under the name."""
         return self.has(f"{name}/_SUCCESS")
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as read back, with any partition column last."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        rows.write.options(**_TABLE_OPTIONS).parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def load(self, name: str) -> DataFrame:

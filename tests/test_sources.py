@@ -92,6 +92,18 @@ def test_schema_faults_are_all_named(spark, odd_dir):
     assert READINGS.conform(readings.withColumn("traffic_volume", F.lit(1))).dtypes == readings.dtypes
 
 
+def test_a_table_is_replaced_whole_whatever_the_session_prefers(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    workspace = Workspace(spark, str(tmp_path))
+    for split in ("train", "test"):
+        workspace.save("table", spark.range(1).withColumn("split", F.lit(split)), partition_by="split")
+    assert workspace.load("table").collect() == [(0, "test")]
+
+    (tmp_path / "table" / "_SUCCESS").unlink()
+    with pytest.raises(JobError, match="no complete table"):
+        workspace.load("table")
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
