@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.plans.duplicates import REPORTED_VALUES, kept_readings
-from lanecast.session import cached
+from lanecast.session import cached, checkpointed
 from lanecast.sources import csv_feed
 from lanecast.sources.keyed_table import KeyedTable
 from lanecast.sources.tables import FEED_LINES, READINGS, SOURCE_COLUMNS, STATION_TIME
@@ -53,12 +53,12 @@ def merge_by_severity(table: KeyedTable, accepted: DataFrame) -> DataFrame:
     Returns the whole table, with what this merge did to each row.
     """
     revision = table.next_revision()
-    with cached(kept_readings(csv_feed.as_readings(accepted)).withColumnRenamed("ingest_seq", "line_id")) as incoming:
-        stored = table.rows_like(incoming, revision).select(*STATION_TIME, F.col("severity").alias("to_beat"))
-        to_beat = F.col("to_beat")
-        action = F.when(to_beat.isNull(), "insert").when(F.col("severity") < to_beat, "update")
-        compared = incoming.join(stored, list(STATION_TIME), "left").withColumn("action", action)
-        table.upsert(compared.where(F.col("action").isNotNull()), revision)
+    incoming = checkpointed(kept_readings(csv_feed.as_readings(accepted)).withColumnRenamed("ingest_seq", "line_id"))
+    stored = table.rows_like(incoming, revision).select(*STATION_TIME, F.col("severity").alias("to_beat"))
+    to_beat = F.col("to_beat")
+    action = F.when(to_beat.isNull(), "insert").when(F.col("severity") < to_beat, "update")
+    compared = incoming.join(stored, list(STATION_TIME), "left").withColumn("action", action)
+    table.upsert(compared.where(F.col("action").isNotNull()), revision)
 
     merged_now = F.col("revision") == revision
     return table.read().select(

@@ -1,9 +1,12 @@
 """The distributed learners, against numpy where the answer is fixed and on held-out rows where it isn't."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lanecast.errors import NoTrainingRows
@@ -186,3 +189,9 @@ def test_equal_rows_get_equal_forest_predictions_within_the_training_range(model
     assert len(scored) == 2 * len(HELD_OUT)
     assert scored[::2].tolist() == scored[1::2].tolist()
     assert TRAIN["y"].min() <= scored.min() <= scored.max() <= TRAIN["y"].max()
+
+
+def test_a_forest_with_missing_subtrees_fails_instead_of_predicting_too_little(models, held_out):
+    damaged = replace(models["rf"], subtrees=models["rf"].subtrees.where(F.col("crown") > 0))
+    with pytest.raises(SparkRuntimeException, match="lacks some of its subtrees"):
+        predictions(damaged, held_out)
