@@ -21,6 +21,9 @@ HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _SPACE = ord(" ")
 _ROW_BYTES = 64
+# Words are hashed eight bytes at a time, all at once. The few long ones are hashed singly.
+_LOAD_BYTES, _LONG_WORD_BYTES = 8, 32
+_LOAD_MASKS = np.array([256**size - 1 for size in range(_LOAD_BYTES + 1)], np.uint64)
 
 
 def _folding(is_separator: Callable[[bytes], bool]) -> bytes:
@@ -33,6 +36,13 @@ AT_WHITESPACE = _folding(bytes.isspace)
 AT_PUNCTUATION = _folding(lambda character: character.isascii() and not character.isalnum())
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values ^= values >> np.uint64(32)
+        values *= HASH_STEP
+    return values ^ (values >> np.uint64(29))
+
+
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -56,21 +66,20 @@ class Shingles:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts. Text ``i`` reads ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""
+    """The words of some texts, as stretches of ``data``. Text ``i`` owns those from ``bounds[i]`` to the next bound."""
 
-    vocabulary: np.ndarray
-    codes: np.ndarray
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def split(cls, texts: Sequence[bytes], rule: bytes) -> "Words":
         """Split UTF-8 texts ``AT_WHITESPACE`` or ``AT_PUNCTUATION``."""
-        data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(rule), np.uint8)
-        inside = data != _SPACE
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        starts, ends = edges[::2], edges[1::2]
-        vocabulary, codes = distinct_slices(data[inside], bounds_of(ends - starts))
-        return cls(vocabulary, codes, np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts])))
+        data = b" ".join([b"", *texts, b" " * _LOAD_BYTES]).translate(rule)
+        inside = np.frombuffer(data, np.uint8) != _SPACE
+        starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T.copy()
+        return cls(data, starts, ends, np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts])))
 
     @property
     def counts(self) -> np.ndarray:
@@ -78,13 +87,28 @@ class Words:
         return np.diff(self.bounds)
 
     @cached_property
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each different word, the same in every task."""
-        return np.fromiter(map(xxh3_64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))
-
-    def of_text(self, index: int, start: int = 0, end: int | None = None) -> list[bytes]:
-        """The words of one text, or a stretch of them."""
-        return self.vocabulary[self.codes[self.bounds[index] : self.bounds[index + 1]][start:end]].tolist()
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, the same in every task."""
+        loads = np.ndarray(len(self.data) - _LOAD_BYTES + 1, "<u8", self.data, strides=1)
+        sizes = self.ends - self.starts
+        hashes, unfinished = sizes.view(np.uint64) * HASH_STEP, slice(None)
+        for done in range(0, _LONG_WORD_BYTES, _LOAD_BYTES):
+            mask = _LOAD_MASKS[np.minimum(sizes[unfinished] - done, _LOAD_BYTES)]
+            hashes[unfinished] = _mixed(hashes[unfinished] ^ (loads[self.starts[unfinished] + done] & mask))
+            unfinished = np.flatnonzero(sizes > done + _LOAD_BYTES)
+        hashes[unfinished] = [xxh3_64_intdigest(self.data[self.starts[at] : self.ends[at]]) for at in unfinished]
+        return hashes
+
+    def frequencies(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different words, and how often each occurs."""
+        letters = np.frombuffer(self.data.replace(b" ", b""), np.uint8)
+        vocabulary, codes = distinct_slices(letters, bounds_of(self.ends - self.starts))
+        return vocabulary, np.bincount(codes, minlength=len(vocabulary))
+
+    def of_text(self, index: int, start: int, end: int) -> list[bytes]:
+        """One text's words from ``start``, which must exist, up to ``end`` or the end of the text."""
+        first, last = self.bounds[index] + start, min(self.bounds[index] + end, self.bounds[index + 1]) - 1
+        return self.data[self.starts[first] : self.ends[last]].split()
 
     def shingles(self, width: int) -> Shingles:
         """Every run of ``width`` words. A text with fewer words, but not none, is one shingle."""
@@ -92,7 +116,7 @@ class Words:
         bounds = bounds_of(counts)
         owners = np.repeat(np.arange(len(counts)), counts)
         # Zeros between the texts complete the shingle of a short one.
-        padded = np.insert(self.vocabulary_hashes[self.codes], np.repeat(self.bounds[1:], width - 1), 0)
+        padded = np.insert(self.hashes, np.repeat(self.bounds[1:], width - 1), 0)
         runs = np.zeros(max(len(padded) - width + 1, 0), np.uint64)
         for step in range(width):
             runs = runs * HASH_STEP + padded[step : step + len(runs)]
