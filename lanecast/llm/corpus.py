@@ -46,6 +46,17 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def most_frequent(counts: DataFrame, count: Column, limit: int) -> DataFrame:
+    """The rows of a stored table with the highest counts, ``limit`` at most. Rows of one count stay or go together."""
+    room = limit
+    # Counts that sum to n take fewer than sqrt(2 n) different values.
+    for value, n_rows in sorted(counts.groupBy(count).count().collect(), reverse=True):
+        room -= n_rows
+        if room < 0:
+            return counts.where(count > value)
+    return counts
+
+
 def document_key(docs: DataFrame) -> Column:
     """Tells documents apart even where ``doc_id`` is null or used twice. Repeated rows share their key."""
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
