@@ -1,7 +1,7 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Best-fit decreasing runs over the open sequences of all lengths together. A piece that fits none opens the length that
-costs least per token it can still be filled with, and at the end each sequence shrinks to the cheapest length that
+costs least per token it can expect to hold, and at the end each sequence shrinks to the cheapest length that
 holds its contents. Pieces are dealt by hash into shards of a fixed size, so every shard sees the corpus's mix of
 lengths and the shards are packed independently.
 """
@@ -9,6 +9,8 @@ lengths and the shards are packed independently.
 import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +32,28 @@ _PLACE_COLUMNS = ["sequence", "capacity", "offset"]
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int]]:
     """The (sequence, capacity, offset) of each piece. Sizes are positive and come largest first."""
+    tokens_from = [*accumulate(reversed(sizes), initial=0)][::-1]
     loads: list[int] = []
     rooms: list[tuple[int, int]] = []
-    places = []
-    unplaced = sum(sizes)
-    for size in sizes:
+    places, free = [], 0
+
+    def expected_load(length: int, index: int) -> float:
+        """Pieces like this one, and in the gap that they leave its share of the smaller pieces still to come."""
+        gap = length % sizes[index]
+        fillers = tokens_from[bisect_left(sizes, -gap, key=neg)]
+        return min(length - gap + gap * min(fillers / max(free + gap, 1), 1), tokens_from[index])
+
+    for index, size in enumerate(sizes):
         tightest = bisect_left(rooms, (size, 0))
         if tightest < len(rooms):
             room, sequence = rooms.pop(tightest)
         else:
-            _, room = min((cost / min(length, unplaced), length) for length, cost in costs.items() if length >= size)
-            sequence = len(loads)
+            _, room = min((costs[length] / expected_load(length, index), length) for length in costs if length >= size)
+            sequence, free = len(loads), free + room
             loads.append(0)
         places.append((sequence, loads[sequence]))
         loads[sequence] += size
-        unplaced -= size
+        free -= size
         if room > size:
             insort(rooms, (room - size, sequence))
     capacities = [min((cost, length) for length, cost in costs.items() if length >= load)[1] for load in loads]
