@@ -3,7 +3,8 @@
 The share of bad pages on a host has a beta prior centred on its registered domain's share, the domain's on its
 suffix's, and the suffix's on that of all pages. How strong each prior is comes from the data: the more siblings
 differ beyond chance, the less their parent says about them. A host is blocked only when even the lower bound of its
-posterior is too high, so one bad page condemns nobody, while a new host of a uniformly bad domain starts out blocked.
+posterior is too high, so one bad page condemns nobody. Where hosts take after their domains, a new host of a bad
+domain starts out blocked.
 """
 
 import re
