@@ -76,7 +76,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     gaps = F.split(text, mention_pattern(text))
     rewritten = F.array_join(F.zip_with(gaps, "found.surrogate", lambda gap, new: F.concat_ws("", gap, new)), "")
     found = F.transform(F.coalesce("found", F.array()), lambda one: one.dropFields("at"))
-    return texts.join(settled(by_document), "key", "left").select(
+    # The replacements grow with the corpus and unpack to many times their stored size, so they are never broadcast.
+    return texts.join(settled(by_document).hint("merge"), "key", "left").select(
         "key.doc_id",
         F.when(F.col("found").isNull(), text).otherwise(rewritten).alias("text"),
         F.size(found).cast("long").alias("n_replaced"),
