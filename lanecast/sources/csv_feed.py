@@ -37,6 +37,28 @@ _SPELLINGS = {
 _FIELDS = ddl(dict.fromkeys([*SOURCE_COLUMNS, "_miscounted"], "string"))
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"}
 
+# Spark's parser fails the whole job on a line of more than 20,480 fields, so lines with this many commas avoid it.
+_MANY_COMMAS = 20_000
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+)?[^,]*+)'
+
+
+def _split_fields(line: Column) -> Column:
+    """A line as a struct of ``_FIELDS``."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
+
+    def as_record(fields: Column) -> Column:
+        named = (F.get(fields, place).alias(name) for place, name in enumerate(SOURCE_COLUMNS))
+        return F.struct(*named, F.when(F.size(fields) != len(SOURCE_COLUMNS), line).alias("_miscounted"))
+
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA)), unquoted)
+    is_wide = (F.octet_length(line) >= _MANY_COMMAS) & (F.size(F.split(line, ",")) > _MANY_COMMAS)
+    by_pattern = F.transform(F.array(fields), as_record)[0]
+    return F.when(is_wide, by_pattern).otherwise(F.from_csv(line, _FIELDS, _CSV_OPTIONS))
+
 
 def _is_readable(name: str) -> Column:
     """Whether a field is spelt as its type demands, and fits it."""
@@ -61,7 +83,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         verdict = verdict.when(~_is_readable(name) & ~F.col(name).isin(*MISSING_FIELDS), "bad_number")
 
     # A one-element generator keeps the optimizer from repeating the split in every later filter condition.
-    split = lines.select("*", F.inline(F.array(F.from_csv(line, _FIELDS, _CSV_OPTIONS))))
+    split = lines.select("*", F.inline(F.array(_split_fields(line))))
     typed = (fields[name].try_cast(kind).alias(name) for name, kind in SOURCE_COLUMNS.items())
     return split.select(*lines.columns, verdict.otherwise("accepted").alias("verdict"), *typed)
 

@@ -10,8 +10,9 @@ from lanecast.session import small_frame
 from lanecast.sources import csv_feed, keyed_table
 from lanecast.sources.tables import READINGS, SOURCE_COLUMNS
 from lanecast.sources.workspace import Workspace
+from lanecast.streaming.feed import stream_ingest_feed
 from tests.odd_tables import csv_line
-from tests.support import A_MONDAY, HOUR, assert_same_rows, defined, frame, reading
+from tests.support import A_MONDAY, HOUR, assert_same_rows, defined, frame, numbered, reading, write_tables
 
 
 def line_with(**fields):
@@ -57,6 +58,26 @@ def test_text_fields_keep_quotes_commas_backslashes_and_padding(spark):
     assert [row.weather_description for row in parsed] == texts
 
 
+@pytest.mark.parametrize("job", [ingest_csv_feed, stream_ingest_feed])
+def test_no_line_is_too_wide_to_be_judged(spark, tmp_path, job):
+    commas = "," * 21_000
+    described = f'say "{commas}"'
+    faulty = [commas, line_with() + commas, f'"x,"y{commas}",', f'"{commas}']
+    lines = [*faulty, ",".join(SOURCE_COLUMNS) + commas, line_with(holiday="", weather_description=described)]
+    feed = [{"file_name": "wide.csv", "station_id": 1, "raw_line": line} for line in lines]
+    job(spark, write_tables(tmp_path / "in", feed_lines=numbered(feed, "line_id")), str(tmp_path / "out"))
+
+    def stored(area, column):
+        rows = spark.read.parquet(str(tmp_path / "out" / area), recursiveFileLookup=True, mergeSchema=True)
+        return rows.dropna(subset=[column]).orderBy("line_id").collect()
+
+    assert [(row.raw_line, row.reason) for row in stored("quarantine", "reason")] == [
+        (line, "field_count") for line in faulty
+    ]
+    (row,) = stored("processed", "weather_description")
+    assert (row.holiday, row.weather_description, row.traffic_volume) == (None, described, 1000)
+
+
 def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path, with_settings, many_partitions):
     with_settings({"spark.sql.files.maxPartitionBytes": "700"})
     for station in (4, 5_000_000_000):
