@@ -1,15 +1,12 @@
 """Least squares with an intercept, exact even when features are collinear.
 
 A full set of indicators is collinear with the intercept. MLlib then falls back on an iterative solver and returns
-one of many near-solutions; here the answer is the one with the smallest coefficient norm. Each partition reduces
-its rows to the small triangular factor of a QR decomposition and the factors are merged in two steps (tall-skinny
-QR, Demmel et al., 2012). That takes one pass, and keeps the digits that normal equations would lose.
+one of many near-solutions; here the answer is the one with the smallest coefficient norm. Spark SQL sums the products
+of the centred columns, so no row leaves the JVM, and only the small matrix of those sums is solved in numpy.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 from typing import ClassVar
 
 import numpy as np
@@ -21,58 +18,46 @@ from lanecast.errors import NoTrainingRows
 from lanecast.functions.text import column_named
 from lanecast.models.shipping import ship_package
 
-# The partitions' factors are merged by this many tasks per key before one task merges the results.
-MERGE_TASKS = 256
-
-# Directions in which the features vary less than this, relative to their size, are rounding noise.
-RANK_TOLERANCE = 1e-12
-
-_FACTORS = "key bigint, factor array<double>"
-
-
-def _triangular(blocks: Iterable[np.ndarray], width: int) -> np.ndarray:
-    """A square matrix with the same sums of products as all the blocks' rows together."""
-    factor = np.zeros((width, width))
-    for block in blocks:
-        factor = np.linalg.qr(np.vstack([factor, block.reshape(-1, width)]), mode="r")
-    return factor
-
-
-def _factors(rows: DataFrame, key: Column, features: Sequence[str], target: str) -> DataFrame:
-    """Per key, the flattened factor of the columns: constant 1, features, target."""
-    ship_package(rows.sparkSession)
-    columns = [F.lit(1), *map(column_named, [*features, target])]
-    width = len(columns)
-
-    def condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blocks = (block for batch in batches for block in batch.groupby("key", sort=False))
-        for value, same_key in groupby(blocks, itemgetter(0)):
-            factor = _triangular((block.drop(columns="key").to_numpy() for _, block in same_key), width)
-            yield pd.DataFrame({"key": [value], "factor": [factor.ravel()]})
-
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"key": [group["key"].iloc[0]], "factor": [_triangular(group["factor"], width).ravel()]})
-
-    numbers = (column.cast("double").alias(f"x{place}") for place, column in enumerate(columns))
-    return (
-        rows.select(key.cast("bigint").alias("key"), *numbers)
-        .sortWithinPartitions("key")
-        .mapInPandas(condense, _FACTORS)
-        .withColumn("merger", F.spark_partition_id() % MERGE_TASKS)
-        .groupBy("key", "merger")
-        .applyInPandas(merge, _FACTORS)
+# A variance below this share of the squares that it was computed from is rounding noise.
+RANK_TOLERANCE = 1e-10
+
+
+def _product_sums(rows: DataFrame, key: Column, names: Sequence[str]) -> tuple[DataFrame, np.ndarray]:
+    """Per ``key``, the ``sums`` of products among a 1 and the columns less their overall means; and those means."""
+    columns = [column_named(name).cast("double") for name in names]
+    means = [mean or 0.0 for mean in rows.agg(*map(F.avg, columns)).first()]
+    centred = [F.lit(1.0), *(column - mean for column, mean in zip(columns, means))]
+    places = [f"x{place}" for place in range(len(centred))]
+    # One group per line of the matrix keeps the generated code linear in the number of features.
+    sums = (
+        rows.select(key.alias("key"), *(column.alias(place) for column, place in zip(centred, places)))
+        .select("*", F.posexplode(F.array(*places)).alias("line", "factor"))
+        .groupBy("key", "line")
+        .agg(F.array(*(F.sum(F.col("factor") * F.col(place)) for place in places)).alias("sums"))
         .groupBy("key")
-        .applyInPandas(merge, _FACTORS)
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("line", "sums")))["sums"]).alias("sums"))
     )
+    return sums, np.array(means)
 
 
-def _solve(factor: np.ndarray, chosen: Sequence[int]) -> np.ndarray:
-    """The intercept, then the coefficients of the chosen features. Below its first row the factor is centred."""
-    x, y = factor[:, np.add(chosen, 1)], factor[:, -1]
-    left, spread, right = np.linalg.svd(x[1:], full_matrices=False)
-    real = spread > RANK_TOLERANCE * np.linalg.norm(x)
-    coefficients = right[real].T @ (left[:, real].T @ y[1:] / spread[real])
-    return np.concatenate([[(y[0] - x[0] @ coefficients) / factor[0, 0]], coefficients])
+def _solve(sums: Sequence[float], overall_means: np.ndarray, chosen: Sequence[int]) -> np.ndarray:
+    """The intercept, then the coefficients of the chosen features. The target is the last column."""
+    sums, chosen = np.reshape(sums, (len(overall_means) + 1, -1)), np.array(chosen, int)
+    n_rows, squares = sums[0, 0], np.diag(sums)[1:]
+    means = overall_means + sums[0, 1:] / n_rows
+    scatter = sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) / n_rows
+    noise = RANK_TOLERANCE * (squares + RANK_TOLERANCE * n_rows * (1 + means**2))
+    varying = chosen[(np.diag(scatter) > noise)[chosen]]
+
+    # The rank is judged on correlations, where units don't matter; the norm is then minimised in the features' units.
+    scale = np.sqrt(np.diag(scatter)[varying])
+    strengths, directions = np.linalg.eigh(scatter[np.ix_(varying, varying)] / np.outer(scale, scale))
+    is_real = strengths > RANK_TOLERANCE
+    real, idle = directions[:, is_real] / scale[:, None], np.linalg.qr(directions[:, ~is_real] / scale[:, None])[0]
+    fit = real @ (real.T @ scatter[varying, -1] / strengths[is_real])
+    coefficients = np.zeros(len(means))
+    coefficients[varying] = fit - idle @ (idle.T @ fit)
+    return np.concatenate([[means[-1] - means @ coefficients], coefficients[chosen]])
 
 
 def prediction_from(weights: Column, features: Sequence[str]) -> Column:
@@ -112,29 +97,28 @@ class LinearModel:
 
 
 class LeastSquares:
-    """One pass over the rows, after which any subset of the features can be fitted without another."""
+    """The rows' sums of products, from which any subset of the features can be fitted without reading them again."""
 
     def __init__(self, rows: DataFrame, features: Sequence[str], target: str):
-        merged = _factors(rows, F.lit(0), features, target).collect()
-        if not merged:
+        sums, self._means = _product_sums(rows, F.lit("all"), [*features, target])
+        if not (merged := sums.collect()):
             raise NoTrainingRows("no complete rows to train on")
-        self.features = list(features)
-        self._factor = np.reshape(merged[0].factor, (len(features) + 2, -1))
+        self.features, self._sums = list(features), merged[0].sums
 
     def fit(self, features: Sequence[str] | None = None) -> LinearModel:
         """The model on these features, by default on all."""
         features = self.features if features is None else list(features)
-        intercept, *coefficients = _solve(self._factor, [self.features.index(name) for name in features]).tolist()
+        intercept, *coefficients = _solve(self._sums, self._means, list(map(self.features.index, features))).tolist()
         return LinearModel(features, intercept, coefficients)
 
 
 def fit_per_key(rows: DataFrame, key: str, features: Sequence[str], target: str) -> DataFrame:
     """A model for each value of an integer key, as the array ``weights``: the intercept, then the coefficients."""
-    n_features = len(features)
+    ship_package(rows.sparkSession)
+    sums, means = _product_sums(rows, F.col(key), [*features, target])
 
     @F.pandas_udf("array<double>")
-    def solve(factors: pd.Series) -> pd.Series:
-        return factors.map(lambda factor: _solve(factor.reshape(n_features + 2, -1), range(n_features)))
+    def solve(matrices: pd.Series) -> pd.Series:
+        return matrices.map(lambda matrix: _solve(matrix, means, range(len(means) - 1)))
 
-    own_key = F.col("key").cast(rows.schema[key].dataType).alias(key)
-    return _factors(rows, F.col(key), features, target).select(own_key, solve("factor").alias("weights"))
+    return sums.select(F.col("key").alias(key), solve("sums").alias("weights"))
