@@ -1,36 +1,51 @@
-"""From feature columns to what the tree learners take."""
+"""From feature columns to what the tree learners take. A row sets few of its indicators, so rows travel sparse."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.errors import NoTrainingRows
 from lanecast.functions.text import column_named
 from lanecast.session import checkpointed
 
-# Learners pass over their rows hundreds of times: a task should be worth starting, and its rows fit in memory.
-MIN_PARTITION_ROWS = 5_000
-MAX_PARTITION_ROWS = 500_000
+# Learners pass over their rows hundreds of times: a task should be worth starting, and its rows fit in memory. Both
+# limits count rows times features.
+MIN_PARTITION_VALUES = 500_000
+MAX_PARTITION_VALUES = 50_000_000
 
 
-def feature_array(features: Sequence[str]) -> Column:
-    """The features as one single-precision array called ``x``, in the given order.
+def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the MLlib vector ``features``, in the given order, at single precision, and sparse where that is smaller.
 
     Casting through ``transform`` keeps this long expression out of a stage's fused method, which the JVM would
     otherwise find too large to compile.
     """
-    return F.transform(F.array(*map(column_named, features)), lambda value: value.cast("float")).alias("x")
+    values = F.transform(F.array(*map(column_named, features)), lambda value: value.cast("float"))
+    dense = array_to_vector(values).alias("_dense", metadata={"ml_attr": {"num_attrs": len(features)}})
+    return VectorAssembler(inputCols=["_dense"], outputCol="features").transform(rows.select("*", dense)).drop("_dense")
+
+
+def for_tasks(rows: DataFrame) -> DataFrame:
+    """Replace the vector ``features`` by the struct ``x`` of its size, indices and values, which Arrow can carry."""
+    vector = F.unwrap_udt("features")
+    x = F.struct(
+        F.coalesce(vector["size"], F.size(vector["values"])).alias("size"),
+        F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1)).alias("indices"),
+        vector["values"].cast("array<float>").alias("values"),
+    )
+    return rows.withColumn("x", x).drop("features")
 
 
 def as_points(rows: DataFrame, features: Sequence[str], target: str, *keys: str) -> DataFrame:
-    """The keys, ``x``, the target as ``label``, and a ``row_hash`` that spreads and orders rows alike in every run."""
+    """The keys, ``features``, the target as ``label``, and a ``row_hash`` that samples rows alike in every run."""
     others = sorted(set(rows.columns) - set(features))
-    return rows.select(*others, feature_array(features)).select(
-        *keys, F.xxhash64("x", *others).alias("row_hash"), "x", F.col(target).cast("double").alias("label")
-    )
+    row_hash = F.xxhash64(F.unwrap_udt("features"), *others).alias("row_hash")
+    return with_vectors(rows, features).select(*keys, row_hash, "features", F.col(target).cast("double").alias("label"))
 
 
 @dataclass(frozen=True)
@@ -40,14 +55,15 @@ class TrainingPoints:
     rows: DataFrame
     features: list[str]
     n_rows: int
+    mean_label: float
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], target: str) -> "TrainingPoints":
-        """Seeded sampling depends on partitions and order, so both are derived from the rows' values."""
-        n_rows = rows.count()
+        """Seeded sampling depends on partitions and order, so both follow from the rows and never from the cluster."""
+        n_rows, mean_label = rows.agg(F.count("*"), F.avg(target)).first()
         if n_rows == 0:
             raise NoTrainingRows("no complete rows to train on")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(2, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
+        n_values = n_rows * len(features)
+        n_partitions = math.ceil(max(2, math.sqrt(n_values / MIN_PARTITION_VALUES), n_values / MAX_PARTITION_VALUES))
         laid_out = as_points(rows, features, target).repartition(n_partitions, "row_hash")
-        return cls(checkpointed(laid_out.sortWithinPartitions("row_hash")), list(features), n_rows)
+        return cls(checkpointed(laid_out.sortWithinPartitions("row_hash")), list(features), n_rows, mean_label)

@@ -88,6 +88,5 @@ def run_audit(workspace: Workspace, test_year: int = TEST_YEAR) -> DataFrame:
 def audit_leakage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the seven-point leakage audit on the features in the output folder, which are first built if absent."""
     workspace = Workspace(spark, output_dir)
-    if not Features.exist_in(workspace):
-        Features.from_readings(data_dir, workspace)
+    Features.load_or_derive(data_dir, workspace)
     return run_audit(workspace)

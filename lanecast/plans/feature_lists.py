@@ -20,9 +20,6 @@ FEATURE_LISTS = "processed/feature_lists.json"
 
 TARGET = "traffic_volume"
 
-# Every label becomes a column and a model input, so a vocabulary beyond this size is refused as a data fault.
-MAX_LABELS = 10_000
-
 _FIXED_GROUPS = {
     "calendar": CALENDAR_FEATURES,
     "weather": WEATHER_MEASURES,
@@ -63,6 +60,18 @@ def with_indicator_names(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns(indicator_names(kind_group(F.col("weather_main")), F.col("weather_description")))
 
 
+def indicator_table(rows: DataFrame) -> DataFrame:
+    """Every different ``feature`` that the rows name in ``wm_feature`` or ``wd_feature``, however many there are."""
+    return rows.select(F.explode(F.array(*_INDICATOR_SOURCES.values())).alias("feature")).dropna().distinct()
+
+
+def count_features(rows: DataFrame) -> dict[str, int]:
+    """The length of each set's list for rows that name their indicators, without gathering the lists."""
+    sizes = {"linear": F.count_if(F.col("feature").startswith(KIND_PREFIX)), "tree": F.count("*")}
+    counted = indicator_table(rows).agg(*((size + len(NUMERIC_FEATURES)).alias(name) for name, size in sizes.items()))
+    return counted.first().asDict()
+
+
 @dataclass(frozen=True)
 class FeatureLists:
     """The inputs of linear models and of tree models, which also get the weather descriptions."""
@@ -74,10 +83,7 @@ class FeatureLists:
     @classmethod
     def learn(cls, cleaned: DataFrame) -> "FeatureLists":
         """The lists with an indicator for every label of the cleaned rows, in code point order."""
-        used = with_indicator_names(cleaned).select(F.explode(F.array(*_INDICATOR_SOURCES.values())).alias("name"))
-        indicators = sorted(row.name for row in used.dropna().distinct().take(MAX_LABELS + 1))
-        if len(indicators) > MAX_LABELS:
-            raise JobError(f"more than {MAX_LABELS} different weather labels; group them before encoding")
+        indicators = sorted(row.feature for row in indicator_table(with_indicator_names(cleaned)).collect())
 
         def around(*groups: str) -> list[str]:
             chosen = [name for group in groups for name in indicators if feature_group(name) == group]

@@ -1,7 +1,7 @@
 """The feature stage: calendar, weather and history features, split by year and filled from training data only."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,9 +12,16 @@ from lanecast.functions.calendar import CALENDAR_FEATURES, calendar_columns, day
 from lanecast.functions.clock import SPLITS, TEST_YEAR, is_train, split_name
 from lanecast.functions.reshape import row_per
 from lanecast.plans.cleaning import CLEANED, WEATHER_MEASURES, store_cleaned
-from lanecast.plans.feature_lists import NUMERIC_FEATURES, TARGET, FeatureLists, feature_value, with_indicator_names
+from lanecast.plans.feature_lists import (
+    NUMERIC_FEATURES,
+    TARGET,
+    FeatureLists,
+    count_features,
+    feature_value,
+    with_indicator_names,
+)
 from lanecast.plans.history import HISTORY_FEATURES, HOUR_MEDIANS, fill_history, learn_hour_medians, with_history
-from lanecast.session import side_by_side
+from lanecast.session import side_by_side, staged
 from lanecast.sources.tables import READINGS, STATION_TIME
 from lanecast.sources.workspace import Workspace
 
@@ -53,6 +60,32 @@ def feature_set(rows: DataFrame, features: list[str]) -> DataFrame:
     return rows.select(*STATION_TIME, "split", *map(feature_value, features), TARGET)
 
 
+def store_feature_rows(cleaned: DataFrame, workspace: Workspace, test_year: int = TEST_YEAR) -> DataFrame:
+    """Store the fill medians and the feature rows. Neither depends on how many weather labels there are."""
+    time = F.col("date_time")
+    flags = {flag: F.col(name).isNotNull() for name, flag in RECORDED_FLAGS.items()}
+    unfilled = unfilled_features(cleaned).withColumns({"split": split_name(time, test_year), **flags})
+    unfilled = staged(unfilled.select(*FEATURE_COLUMNS, *flags))
+    medians = workspace.save(HOUR_MEDIANS, learn_hour_medians(unfilled.where(is_train(time, test_year))))
+    return workspace.save(FEATURE_ROWS, fill_history(unfilled, medians).select(*unfilled.columns))
+
+
+def null_report(rows: DataFrame, n_features: Mapping[str, int]) -> DataFrame:
+    """Per split and feature set, the feature rows and the null values among them."""
+
+    def nulls(name: str) -> dict[str, Column]:
+        return {
+            "n_features": F.lit(n_features[name]),
+            "n_rows": F.count("*"),
+            "n_rows_with_null": F.count_if(F.col("n_null") > 0),
+            "n_null_values": F.sum("n_null"),
+        }
+
+    # Indicators are never null, so both sets have the nulls of the numeric features.
+    n_null = sum(F.col(name).isNull().cast("int") for name in NUMERIC_FEATURES)
+    return rows.withColumn("n_null", n_null).groupBy("split").agg(row_per("feature_set", FEATURE_SETS, nulls))
+
+
 @dataclass(frozen=True)
 class Features:
     """The stored feature rows, in which two name columns stand for all indicators, and the lists that expand them."""
@@ -63,25 +96,24 @@ class Features:
     @classmethod
     def derive(cls, cleaned: DataFrame, workspace: Workspace, test_year: int = TEST_YEAR) -> "Features":
         """Store the fill medians, the feature rows and the feature lists of a stored cleaned table."""
-        time = F.col("date_time")
-        flags = {flag: F.col(name).isNotNull() for name, flag in RECORDED_FLAGS.items()}
-        unfilled = unfilled_features(cleaned).withColumns({"split": split_name(time, test_year), **flags})
-        medians, lists = side_by_side(
-            workspace.spark,
-            [
-                lambda: workspace.save(HOUR_MEDIANS, learn_hour_medians(unfilled.where(is_train(time, test_year)))),
-                lambda: FeatureLists.learn(cleaned),
-            ],
-        )
+        lists = FeatureLists.learn(cleaned)
         lists.save(workspace)
-        rows = fill_history(unfilled, medians).select(*FEATURE_COLUMNS, *flags)
-        return cls(workspace.save(FEATURE_ROWS, rows), lists)
+        return cls(store_feature_rows(cleaned, workspace, test_year), lists)
 
     @classmethod
     def from_readings(cls, data_dir: str, workspace: Workspace) -> "Features":
         """Clean the readings and derive their features, without the reports and exports of the full stages."""
         return cls.derive(store_cleaned(data_dir, workspace), workspace)
 
+    @classmethod
+    def load_or_derive(cls, data_dir: str, workspace: Workspace) -> "Features":
+        """The workspace's features. Only what it lacks is made, so that nothing stored is replaced."""
+        if cls.exist_in(workspace):
+            return cls.load(workspace)
+        if workspace.has_table(CLEANED):
+            return cls.derive(workspace.load(CLEANED), workspace)
+        return cls.from_readings(data_dir, workspace)
+
     @staticmethod
     def exist_in(workspace: Workspace) -> bool:
         """Whether ``derive`` has run to its end in the workspace."""
@@ -98,7 +130,8 @@ class Features:
         def save_set(name: str) -> None:
             workspace.save(FEATURE_SETS[name], feature_set(self.rows, self.lists.sets[name]), partition_by="split")
 
-        save_report = partial(workspace.save_report, NULL_REPORT, self.null_report(), order=["split", "feature_set"])
+        report = null_report(self.rows, {name: len(features) for name, features in self.lists.sets.items()})
+        save_report = partial(workspace.save_report, NULL_REPORT, report, order=["split", "feature_set"])
         side_by_side(workspace.spark, [save_report, *(partial(save_set, name) for name in FEATURE_SETS)])
         return self.rows.select(*FEATURE_COLUMNS)
 
@@ -109,21 +142,6 @@ class Features:
             for name, features in self.lists.sets.items():
                 workspace.save_csv(f"processed/{split}_{name}_csv", feature_set(rows, features).drop("split"))
 
-    def null_report(self) -> DataFrame:
-        """Per split and feature set, the rows and the null feature values among them."""
-
-        def nulls(name: str) -> dict[str, Column]:
-            return {
-                "n_features": F.lit(len(self.lists.sets[name])),
-                "n_rows": F.count("*"),
-                "n_rows_with_null": F.count_if(F.col("n_null") > 0),
-                "n_null_values": F.sum("n_null"),
-            }
-
-        # Indicators are never null, so both sets have the nulls of the numeric features.
-        n_null = sum(F.col(name).isNull().cast("int") for name in NUMERIC_FEATURES)
-        return self.rows.withColumn("n_null", n_null).groupBy("split").agg(row_per("feature_set", FEATURE_SETS, nulls))
-
 
 def run_features(workspace: Workspace, test_year: int = TEST_YEAR) -> DataFrame:
     """Build and store everything that training needs from the stored cleaned table."""
@@ -138,7 +156,9 @@ def build_feature_sets(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per split and feature set the rows that still hold a null, which no model can use."""
-    return Features.from_readings(data_dir, Workspace(spark)).null_report()
+    workspace = Workspace(spark)
+    rows = store_feature_rows(store_cleaned(data_dir, workspace), workspace)
+    return null_report(rows, count_features(rows))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,8 +98,8 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], sc
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]], at_most: int = 4) -> list[T]:
     """Run independent Spark actions at once, so that the idle cores of one are used by the others."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_most) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,18 +1,21 @@
 """The distributed learners, against numpy where the answer is fixed and on held-out rows where it isn't."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from lanecast.errors import NoTrainingRows
-from lanecast.models import boosting, linear, staggered, tree_tables, trees
+from lanecast.models import forest, inputs, keyed_boosting, levels, linear, tree_tables, trees
 from lanecast.models.families import fit_trees, load_model, save_model
-from lanecast.models.inputs import TrainingPoints, feature_array
+from lanecast.models.inputs import TrainingPoints, for_tasks, with_vectors
 from lanecast.models.settings import BoostingSettings, ForestSettings
 from lanecast.sources.workspace import Workspace
 from tests.support import least_squares, rmse
@@ -65,8 +68,7 @@ def predictions(model, rows):
     return column(model.transform(rows, "prediction"))
 
 
-def test_least_squares_gives_the_smallest_solution_for_any_subset(train, with_settings):
-    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+def test_least_squares_gives_the_smallest_solution_for_any_subset(train):
     problem = linear.LeastSquares(train.repartition(7), FEATURES, "y")
     for chosen in (FEATURES, ["slope", "kind.a"]):
         model = problem.fit(chosen)
@@ -120,68 +122,124 @@ def test_row_order_does_not_change_a_fit(models, train, held_out, name):
     assert predictions(again, held_out) == pytest.approx(predictions(models[name], held_out), rel=1e-9)
 
 
-def test_each_boosted_leaf_corrects_the_residual_of_all_earlier_trees(points, monkeypatch):
-    monkeypatch.setattr(staggered, "TREES_PER_REFRESH", 3)
-    settings = BoostingSettings(10, learning_rate=0.3, max_depth=5, min_samples_leaf=150, subsample=1.0)
-    model = fit_trees(settings, points)
-    x, residual = np.ascontiguousarray(TRAIN[FEATURES], np.float32), TRAIN["y"] - TRAIN["y"].mean()
-    errors = []
-    for tree in model.ensemble.trees:
-        by_leaf = residual.groupby(trees.locate(tree, x))
-        assert by_leaf.size().min() >= 150
-        correction = 0.3 * by_leaf.transform("mean")
-        assert trees.predict([tree], x, max_depth=5) == pytest.approx(correction.to_numpy())
-        residual = residual - correction
+@pytest.mark.parametrize("settings", [replace(FOREST, n_estimators=3), replace(BOOSTING, n_estimators=5)])
+def test_the_number_of_cores_does_not_change_a_fit(train, held_out, settings, monkeypatch, with_settings):
+    monkeypatch.setattr(inputs, "MIN_PARTITION_VALUES", 1000)
+    results = []
+    for n_cores in (1, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        with_settings({"spark.sql.shuffle.partitions": n_cores})
+        laid_out = TrainingPoints.of(train.repartition(n_cores), FEATURES, "y")
+        results.append(predictions(fit_trees(settings, laid_out), held_out))
+    assert results[0] == pytest.approx(results[1], rel=1e-9)
+
+
+def test_each_boosted_leaf_corrects_its_share_of_the_residual_of_all_earlier_trees(points, train):
+    model = fit_trees(BoostingSettings(6, learning_rate=0.3, max_depth=4, min_samples_leaf=150, subsample=1.0), points)
+    model.ensemble.setLeafCol("leaves")
+    start, *leaves = column(model.transform(train, "prediction"), "leaves").T
+    host = points.rows.orderBy("row_hash").first().features
+    _, *decoy_leaves = np.transpose([model.ensemble.predictLeaf(DenseVector([*host, group])) for group in range(1, 5)])
+    assert len(set(start)) == 1
+    residual, errors = TRAIN["y"] - TRAIN["y"].mean(), []
+    for leaf, of_decoys in zip(leaves, decoy_leaves, strict=True):
+        weight = residual.groupby(leaf).transform("size") + 150 * (leaf[:, None] == of_decoys).sum(axis=1)
+        assert weight.min() >= 150
+        residual = residual - 0.3 * residual.groupby(leaf).transform("sum") / weight
         errors.append(rmse(residual, 0))
-    assert staggered.rmse_by_size(model.ensemble, points) == pytest.approx(errors)
+    assert len(errors) == 6
+    assert predictions(model, train) == pytest.approx((TRAIN["y"] - residual).to_numpy())
+    assert model.rmse_by_size(points) == pytest.approx(errors)
 
 
-def test_staggering_the_trees_costs_no_accuracy(models, train, held_out):
-    one_by_one = boosting.fit_per_key(BOOSTING, train.withColumn("key", F.lit(0)), "key", FEATURES, "y")
-    expected = tree_tables.Ensemble.from_record(one_by_one.first()).predict(HELD_OUT[FEATURES].to_numpy(np.float32))
-    assert rmse(HELD_OUT["y"], predictions(models["gbm"], held_out)) < 1.1 * rmse(HELD_OUT["y"], expected)
+def test_rows_stay_in_the_jvm_for_least_squares_and_boosted_scores(models, train, capsys):
+    linear._product_sums(train, F.col("key"), FEATURES)[0].explain()
+    models["gbm"].transform(train, "prediction").explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
-def test_boosting_recovers_from_losing_its_cached_blocks(spark, models, points, monkeypatch):
-    finish, calls = staggered._finish, iter(range(BOOSTING.n_estimators))
+def test_wide_rows_travel_sparse(spark):
+    indicators = {f"label {number}": (F.col("id") == number).cast("int") for number in range(300)}
+    wide = TrainingPoints.of(spark.range(3).withColumns(indicators), list(indicators), "id").rows.orderBy("label")
+    assert [row.features for row in wide.collect()] == [SparseVector(300, {number: 1}) for number in range(3)]
+    assert [row.x for row in for_tasks(wide).collect()] == [(300, [number], [1]) for number in range(3)]
 
-    def finish_and_lose_blocks(*arguments):
-        if next(calls) == BOOSTING.n_estimators - 3:
-            for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
-                cached.unpersist(True)
-        finish(*arguments)
 
-    monkeypatch.setattr(staggered, "_finish", finish_and_lose_blocks)
-    assert fit_trees(BOOSTING, points).ensemble.as_record()["trees"] == models["gbm"].ensemble.as_record()["trees"]
+def test_a_key_gets_the_same_trees_whether_or_not_it_fits_in_a_task(train, monkeypatch):
+    monkeypatch.setattr(keyed_boosting, "TREES_PER_REFRESH", 2)
+    settings, fits = BoostingSettings(3, learning_rate=0.4, max_depth=3, min_samples_leaf=60, max_bins=32), []
+    for task_rows in (len(TRAIN), 100):
+        monkeypatch.setattr(tree_tables, "TASK_VALUES", task_rows * len(FEATURES))
+        fits.append(keyed_boosting.fit_per_key(settings, train, "key", FEATURES, "y").orderBy("key").collect())
+    assert [row.key for row in fits[0]] == [0, 1, 2]
+    for in_task, across_tasks in zip(*fits, strict=True):
+        assert in_task[:3] == across_tasks[:3]
+        assert in_task.gains == pytest.approx(across_tasks.gains)
 
 
-def test_a_key_too_large_for_one_task_is_fitted_and_scored_in_parts(train, held_out, monkeypatch):
-    monkeypatch.setattr(tree_tables, "TASK_ROWS", 1000)
-    fitted = boosting.fit_per_key(BOOSTING, train, "key", FEATURES, "y")
-    assert sorted(row.key for row in fitted.collect()) == [0, 1, 2]
-
-    monkeypatch.setattr(tree_tables, "TASK_ROWS", 70)
-    asked = held_out.union(held_out.withColumn("key", F.lit(9))).select("id", "key", feature_array(FEATURES))
-    scored = tree_tables.predict_per_key(asked, fitted, ["key"], {"prediction": None})
-    assert rmse(HELD_OUT["y"], column(scored)) < 1.8 * NOISE
+def test_the_sample_for_bin_edges_is_the_same_in_spark_and_in_a_task(points):
+    n_values = 10 * levels.BIN_SAMPLE_VALUES
+    flags = points.rows.select("row_hash", levels.in_bin_sample(F.col("row_hash"), n_values)).toArrow()
+    assert levels.in_bin_sample(flags[0].to_numpy(), n_values).tolist() == flags[1].to_pylist()
+    assert flags[1].to_numpy().mean() == pytest.approx(0.1, abs=0.02)
 
 
-def test_cells_too_large_for_one_task_are_sharded(points, held_out, monkeypatch):
-    monkeypatch.setattr(tree_tables, "TASK_ROWS", 200)
-    forest = fit_trees(FOREST, points)
-    assert forest.subtrees.count() >= 2 * forest.shards.count()
-    assert rmse(HELD_OUT["y"], predictions(forest, held_out)) < 2 * NOISE
+def test_a_key_with_many_rows_is_scored_in_parts(train, held_out, monkeypatch):
+    fitted = keyed_boosting.fit_per_key(BOOSTING, train, "key", FEATURES, "y")
+    monkeypatch.setattr(tree_tables, "TASK_VALUES", 70 * len(FEATURES))
+    asked = for_tasks(with_vectors(held_out.union(held_out.withColumn("key", F.lit(9))), FEATURES))
+    depths = {"prediction": None}
+    scored = tree_tables.predict_per_key(asked.select("id", "key", "x"), fitted, ["key"], len(FEATURES), depths)
+    assert rmse(HELD_OUT["y"], column(scored)) < 1.8 * NOISE
 
 
-def test_a_forest_has_the_requested_trees_and_depth(points, held_out):
-    settings = ForestSettings(n_estimators=27, max_depth=5, min_samples_leaf=1, max_features=1.0)
-    forest = fit_trees(settings, points)
-    for cell in forest.subtrees.collect():
-        subtrees = tree_tables.Ensemble.from_record(cell).trees
-        assert len(subtrees) == [4, 4, 4, 3, 3, 3, 3, 3][cell.crown]
-        assert max(map(len, subtrees)) == 2 ** (5 - cell.root_depth + 1) - 1
-    cut = forest.transform_at_depths(held_out, {"whole": None, "cut": 5})
-    assert column(cut, "cut") == pytest.approx(column(cut, "whole"))
+@pytest.fixture(scope="module")
+def deep_crowns(points):
+    """A forest that was grown in batches of four trees, with tasks that hold only 300 rows."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tree_tables, "TASK_VALUES", 300 * len(FEATURES))
+        patch.setattr(forest, "BATCH_ROWS", 4 * len(TRAIN))
+        return fit_trees(ForestSettings(n_estimators=6, max_depth=9, min_samples_leaf=2, max_features=0.7), points)
+
+
+def test_every_tree_has_its_own_crown_and_every_subtree_all_rows_of_its_cell(points, deep_crowns):
+    rows = for_tasks(points.rows).toArrow()
+    x, y = tree_tables.as_matrix(rows["x"]), rows["label"].to_numpy()
+    crowns = {row.tree: tree_tables.Ensemble.from_record(row).trees[0] for row in deep_crowns.crowns.collect()}
+    assert len({crown["threshold"].tobytes() for crown in crowns.values()}) == 6
+
+    n_sampled = 0
+    for cell in deep_crowns.subtrees.collect():
+        draws = forest.bootstrap(deep_crowns.settings, rows["row_hash"].to_numpy(), cell.tree)
+        inside = (trees.locate(crowns[cell.tree], x) == cell.cell) & (draws > 0)
+        n_sampled += inside.sum()
+        if not cell.trees:
+            assert cell.root_depth == 9
+            assert cell.base == pytest.approx(np.average(y[inside], weights=draws[inside]))
+            continue
+        assert inside.sum() <= 300
+        (subtree,) = tree_tables.Ensemble.from_record(cell).trees
+        leaf = trees.locate(subtree, x[inside], 9 - cell.root_depth)
+        assert (subtree["left"][leaf] == leaf).all()
+        means = np.bincount(leaf, (draws * y)[inside])[leaf] / np.bincount(leaf, draws[inside])[leaf]
+        assert subtree["value"][leaf] == pytest.approx(means)
+    assert n_sampled / 6 / len(TRAIN) == pytest.approx(1 - 1 / np.e, abs=0.02)
+
+
+def test_a_forest_predicts_the_mean_of_its_trees_at_any_depth(deep_crowns, held_out, monkeypatch):
+    monkeypatch.setattr(forest, "BATCH_ROWS", 4 * len(TRAIN))
+    depths = {"whole": None, "middle": 5, "top": 1}
+    scored = deep_crowns.transform_at_depths(held_out, depths)
+    x = np.ascontiguousarray(HELD_OUT[FEATURES], np.float32)
+    crowns = {row.tree: tree_tables.Ensemble.from_record(row) for row in deep_crowns.crowns.collect()}
+    cells = deep_crowns.subtrees.collect()
+    for name, depth in (depths | {"whole": np.inf}).items():
+        expected = np.zeros(len(x))
+        for cell in cells:
+            crown, subtree = crowns[cell.tree], tree_tables.Ensemble.from_record(cell)
+            values = crown.predict(x, depth) if depth < cell.root_depth else subtree.predict(x, depth - cell.root_depth)
+            expected += values * (trees.locate(crown.trees[0], x) == cell.cell) / 6
+        assert column(scored, name) == pytest.approx(expected)
 
 
 def test_equal_rows_get_equal_forest_predictions_within_the_training_range(models, held_out):
@@ -192,6 +250,6 @@ def test_equal_rows_get_equal_forest_predictions_within_the_training_range(model
 
 
 def test_a_forest_with_missing_subtrees_fails_instead_of_predicting_too_little(models, held_out):
-    damaged = replace(models["rf"], subtrees=models["rf"].subtrees.where(F.col("crown") > 0))
+    damaged = replace(models["rf"], subtrees=models["rf"].subtrees.where(F.col("tree") > 0))
     with pytest.raises(SparkRuntimeException, match="lacks some of its subtrees"):
         predictions(damaged, held_out)
