@@ -38,7 +38,8 @@ _REQUEST_DEFAULTS = {
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the stages from raw readings to scored requests, skipping those that have finished."""
     workspace = Workspace(spark, options.output)
-    stages = Stages(options.input, workspace, options.test_year, options.without_lookahead, options.select_on)
+    choices = (options.test_year, options.without_lookahead, options.select_on, options.learned_cap)
+    stages = Stages(options.input, workspace, *choices)
     return stages.run_alone(options.only) if options.only else stages.resume(options.stop_after)
 
 
@@ -59,7 +60,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Forecast one hour with the published model."""
-    return answer_request(Workspace(spark, options.output), vars(options))
+    return answer_request(Workspace(spark, options.output), vars(options), options.learned_cap)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -111,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
         flag = "--" + field.replace("_", "-")
         forecast.add_argument(flag, type=type(default), default=default, help="default: %(default)r")
 
+    for scoring in (run, forecast):
+        scoring.add_argument("--learned-cap", action="store_true", help="cap rain as the training rows were capped")
     for dated in (run, command("audit", _audit, None)):
         dated.add_argument("--test-year", type=int, default=TEST_YEAR, help="the first year of the test period")
     command("export", _export, None)

@@ -6,11 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanecast.errors import JobError
 from lanecast.functions.clock import TEST_YEAR, is_train
 from lanecast.functions.text import text_or_null
 from lanecast.functions.weather import capped, valid_temp
 from lanecast.operators.dedup import first_per_key
 from lanecast.operators.interpolation import by_position, by_time, with_neighbours
+from lanecast.operators.ordering import with_rank
 from lanecast.operators.profile import profile
 from lanecast.operators.series import Series
 from lanecast.plans.duplicates import REPORTED_VALUES, distinct_readings, kept_readings
@@ -25,6 +27,7 @@ CLEANED_CSV = "processed/cleaned_csv"
 UNTIMED_READINGS = "quarantine/readings_without_time"
 STEP_REPORT = "reports/cleaning_steps"
 QUALITY_REPORT = "reports/cleaned_quality"
+APPLIED_CAP = "models/applied_rain_cap.json"
 
 WEATHER_MEASURES = ("temp", "rain_1h", "snow_1h", "clouds_all")
 CLEANED_COLUMNS = (*STATION_TIME, *WEATHER_MEASURES, *LABEL_COLUMNS, "traffic_volume", "is_holiday")
@@ -75,6 +78,11 @@ class Cleaning:
         neighbours = with_neighbours(with_dropouts_as_null(self.kept), TEMPERATURE)
         return neighbours.withColumns(repairs).select(*CLEANED_COLUMNS)
 
+    def store(self, workspace: Workspace) -> DataFrame:
+        """Store the cleaned table, and the cap that was applied to it."""
+        workspace.save_json(APPLIED_CAP, {"cap": self.rain_cap})
+        return workspace.save(CLEANED, self.rows())
+
     def step_counts(self, cleaned: DataFrame) -> DataFrame:
         """Per station, how many rows each step dropped, repaired, capped or flagged on the way to ``cleaned``."""
         has_time, copies, temp = F.col("date_time").isNotNull(), F.col("n_copies"), F.col("temp")
@@ -114,13 +122,20 @@ class Cleaning:
 
 def store_cleaned(data_dir: str, workspace: Workspace) -> DataFrame:
     """Store just the cleaned table of a data folder's readings, for jobs that build on it."""
-    return workspace.save(CLEANED, Cleaning.of(READINGS.read(workspace.spark, data_dir)).rows())
+    return Cleaning.of(READINGS.read(workspace.spark, data_dir)).store(workspace)
+
+
+def learned_rain_cap(workspace: Workspace) -> float | None:
+    """The cap of the stored cleaned table; None if it never rained."""
+    if not workspace.has(APPLIED_CAP):
+        raise JobError(f"{workspace.root} has no learned rain cap; clean the readings there first")
+    return workspace.load_json(APPLIED_CAP)["cap"]
 
 
 def run_cleaning(readings: DataFrame, workspace: Workspace, sealed_year: int | None = None) -> DataFrame:
     """Store the cleaned table, the readings without a time, and the reports on steps and quality."""
     cleaning = Cleaning.of(readings, sealed_year)
-    cleaned = workspace.save(CLEANED, cleaning.rows())
+    cleaned = cleaning.store(workspace)
     side_by_side(
         workspace.spark,
         [
@@ -178,9 +193,21 @@ def profile_cleaned_readings(spark: SparkSession, data_dir: str, output_dir: str
     return profile(store_cleaned(data_dir, Workspace(spark, output_dir)).drop("station_id"))
 
 
+def cleaned_weather_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and rank the weather labels that remain after cleaning, which are the ones that models get to see."""
+    counts = (
+        kept_readings(READINGS.read(spark, data_dir), LABEL_COLUMNS)
+        .unpivot([], list(LABEL_COLUMNS), "column_name", "label")
+        .dropna()
+        .groupBy("column_name", "label")
+        .agg(F.count("*").alias("n_rows"))
+    )
+    return with_rank(counts, ["column_name"], [F.desc("n_rows"), "label"], "label_rank")
+
+
 def repair_temperature_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each temperature dropout with its repair by row position and, for comparison, by elapsed time."""
-    kept = kept_readings(READINGS.read(spark, data_dir), ["temp"]).select(*TEMPERATURE)
+    kept = staged(kept_readings(READINGS.read(spark, data_dir), ["temp"]).select(*TEMPERATURE))
     before, after = F.col("before"), F.col("after")
     return (
         with_neighbours(with_dropouts_as_null(kept), TEMPERATURE)

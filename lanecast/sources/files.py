@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file or in all files below a folder; None if there is nothing at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else None
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
     file_system, location = locate(spark, folder)

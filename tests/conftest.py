@@ -1,8 +1,10 @@
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from lanecast.catalog import jobs
 from lanecast.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -65,3 +67,35 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def long_fits(request, spark, tmp_path_factory):
+    """The output folder and rows of each job in the selected modules' ``LONG_FITS``, which also names its data folder.
+
+    Boosting mostly waits for one small Spark job after another, so these jobs all run together.
+    """
+
+    def run(job, data_dir, folder):
+        stores = "output_dir" in inspect.signature(job).parameters
+        return folder, job(spark, data_dir, str(folder)) if stores else job(spark, data_dir)
+
+    wanted = dict.fromkeys(fit for item in request.session.items for fit in getattr(item.module, "LONG_FITS", ()))
+    with ThreadPoolExecutor(len(wanted)) as executor:
+        started = {
+            (name, tables): executor.submit(
+                run, jobs()[name], request.getfixturevalue(tables), tmp_path_factory.mktemp(name)
+            )
+            for name, tables in wanted
+        }
+    return lambda name, tables: started[name, tables].result()
+
+
+@pytest.fixture(scope="session")
+def altered_dir(tmp_path_factory):
+    """The odd readings with other volumes in the test period."""
+    readings = [
+        row | {"traffic_volume": 17} if row["date_time"] and row["date_time"].year >= 2018 else row
+        for row in odd_tables()["readings"]
+    ]
+    return write_tables(tmp_path_factory.mktemp("altered"), readings=readings)
