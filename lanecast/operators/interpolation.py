@@ -1,8 +1,9 @@
 """Linear interpolation of missing values, however far apart the known ones lie.
 
 Each week of a series is searched on its own. What lies beyond a week's ends comes from one summary row per week,
-so only those summaries are ever sorted per series. A neighbour is a struct of the known row's ``time`` and
-``value`` and its ``distance`` in rows.
+so only those summaries are ever sorted per series. Of rows with a value only time and value are shuffled, once, and
+only those beside a missing value or at a week's end are searched. A neighbour is a struct of the known row's
+``time`` and ``value`` and its ``distance`` in rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.clock import seconds_between, week_number
 from lanecast.operators.series import Series
+from lanecast.session import checkpointed
 
 # What ``link_weeks`` returns beside the series key.
 LINK_COLUMNS = {
@@ -21,12 +23,21 @@ LINK_COLUMNS = {
 }
 
 
-def _numbered(rows: DataFrame, series: Series) -> DataFrame:
-    """Add the row's ``_place`` in its week and, on rows with a value, the ``_known`` struct."""
-    place = F.row_number().over(Window.partitionBy(series.key, "week").orderBy(series.time)).cast("long")
-    value = F.col(series.value)
-    known = F.struct(F.col("_place").alias("place"), F.col(series.time).alias("time"), value.alias("value"))
-    return rows.withColumn("_place", place).withColumn("_known", F.when(value.isNotNull(), known))
+def _edges(rows: DataFrame, series: Series) -> DataFrame:
+    """The rows that don't lie between two known values of their ``week``, each with its ``_place`` there.
+
+    Those with a value have it as the struct ``_known``; the others bring their whole ``_row``.
+    """
+    time, value = F.col(series.time), F.col(series.value)
+    in_week = Window.partitionBy(series.key, "week").orderBy(time)
+    is_edge = value.isNull() | F.lag(value).over(in_week).isNull() | F.lead(value).over(in_week).isNull()
+    known = F.struct(F.col("_place").alias("place"), time.alias("time"), value.alias("value"))
+    return (
+        rows.select(*series, week_number(time).alias("week"), F.when(value.isNull(), F.struct("*")).alias("_row"))
+        .withColumns({"_place": F.row_number().over(in_week).cast("long"), "_is_edge": is_edge})
+        .where("_is_edge")
+        .withColumn("_known", F.when(value.isNotNull(), known))
+    )
 
 
 def _moved(known: Column, places: Column) -> Column:
@@ -35,10 +46,12 @@ def _moved(known: Column, places: Column) -> Column:
 
 def summarise_weeks(rows: DataFrame, series: Series) -> DataFrame:
     """One row per series and ``week``: its ``n_rows`` and its ``first_known`` and ``last_known`` value."""
-    return (
-        _numbered(rows.withColumn("week", week_number(F.col(series.time))), series)
-        .groupBy(series.key, "week")
-        .agg(F.count("*").alias("n_rows"), F.min("_known").alias("first_known"), F.max("_known").alias("last_known"))
+    return _summaries(_edges(rows, series), series)
+
+
+def _summaries(edges: DataFrame, series: Series) -> DataFrame:
+    return edges.groupBy(series.key, "week").agg(
+        F.max("_place").alias("n_rows"), F.min("_known").alias("first_known"), F.max("_known").alias("last_known")
     )
 
 
@@ -60,12 +73,10 @@ def with_neighbours(rows: DataFrame, series: Series, links: DataFrame | None = N
 
     With ``links`` from ``link_weeks``, the rows may be any whole weeks of longer series.
     """
+    edges, week = _edges(rows, series), [series.key, "week"]
     if links is None:
-        links = link_weeks(summarise_weeks(rows, series), series)
-    week = [series.key, "week"]
-    linked = rows.withColumn("week", week_number(F.col(series.time))).join(
-        links.select(*week, "earlier", "later"), week, "left"
-    )
+        edges = checkpointed(edges)
+        links = link_weeks(_summaries(edges, series), series)
 
     def nearest(order: Column, beyond_week: str) -> Column:
         # Both directions use a growing frame: Spark re-evaluates a shrinking one for every row.
@@ -76,12 +87,16 @@ def with_neighbours(rows: DataFrame, series: Series, links: DataFrame | None = N
         known = F.col(side)
         return known.withField("distance", F.abs(known["place"] - F.col("_place"))).dropFields("place").alias(side)
 
-    return (
-        _numbered(linked, series)
+    missing = (
+        edges.join(links.select(*week, "earlier", "later"), week, "left")
         .withColumn("before", nearest(F.asc(series.time), "earlier"))
         .withColumn("after", nearest(F.desc(series.time), "later"))
-        .select(*rows.columns, with_distance("before"), with_distance("after"))
+        .where(F.col("_known").isNull())
+        .select("_row.*", with_distance("before"), with_distance("after"))
     )
+    time, value = F.col(series.time), F.col(series.value)
+    itself = F.struct(time.alias("time"), value.alias("value"), F.lit(0).cast("long").alias("distance"))
+    return rows.where(value.isNotNull()).withColumns({"before": itself, "after": itself}).unionByName(missing)
 
 
 def _between(before: Column, after: Column, covered: Column, whole: Column) -> Column:

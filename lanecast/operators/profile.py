@@ -5,54 +5,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
 from lanecast.functions.reshape import row_per
-from lanecast.operators.quantiles import QUARTILES, distribution, quantiles
+from lanecast.operators.ordering import with_running_total
+from lanecast.operators.quantiles import QUARTILES, quantiles
+from lanecast.session import small_frame, staged
+
+_SLOTS = {"value": "double", "time": "timestamp_ntz", "text": "string"}
 
 
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column: its nulls and different values, and its exact numeric summary or its time range.
 
-    The table needs at least one numeric and one other column.
+    The table is read once, to count each column's values. Everything else follows from those counts.
     """
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    others = [name for name in rows.columns if name not in numeric]
 
-    def summary(name: str) -> dict[str, Column]:
-        column, nothing = F.col(name), F.lit(None)
-        number = (column if name in numeric else nothing).cast("double")
-        time = (column if isinstance(rows.schema[name].dataType, TimestampNTZType) else nothing).cast("timestamp_ntz")
-        return {
-            "n_rows": F.count("*"),
-            "n_null": F.count("*") - F.count(column),
-            "n_zero": F.count_if(number == 0) if name in numeric else nothing.cast("bigint"),
-            "mean": F.avg(number),
-            "std": F.stddev_samp(number),
-            "min_value": F.min(number),
-            "max_value": F.max(number),
-            "first_time": F.min(time),
-            "last_time": F.max(time),
-        }
+    def slot_of(name: str) -> str:
+        kind = rows.schema[name].dataType
+        return "value" if isinstance(kind, NumericType) else "time" if isinstance(kind, TimestampNTZType) else "text"
 
-    of_numbers = (
-        distribution(rows.unpivot([], numeric, "column_name", "value"), ["column_name"], "value")
-        .groupBy("column_name")
-        .agg(F.count("*").alias("n_distinct"), *quantiles(QUARTILES))
+    def in_slot(name: str) -> dict[str, Column]:
+        filled = dict.fromkeys(_SLOTS, F.lit(None)) | {slot_of(name): F.col(name)}
+        return {slot: filled[slot].cast(kind) for slot, kind in _SLOTS.items()}
+
+    counts = staged(rows.select(row_per("column_name", rows.columns, in_slot)).groupBy("column_name", *_SLOTS).count())
+    value, count = F.col("value"), F.col("count")
+    is_null = value.isNull() & F.col("time").isNull() & F.col("text").isNull()
+    of_all = counts.groupBy("column_name").agg(
+        F.sum(count).alias("n_rows"),
+        F.sum(F.when(is_null, count)).alias("n_null"),
+        F.count_if(~is_null).alias("n_distinct"),
+        F.sum(F.when(value == 0, count)).alias("n_zero"),
+        (F.sum(value * count) / F.sum(F.when(~is_null, count))).alias("mean"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
     )
-    of_others = (
-        rows.select(*(F.col(name).cast("string") for name in others))
-        .unpivot([], others, "column_name", "value")
+    variance = F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), F.sum(count) - 1)
+    of_numbers = (
+        with_running_total(counts.where(value.isNotNull()), ["column_name"], ["value"], count)
+        .join(F.broadcast(of_all), "column_name")
         .groupBy("column_name")
-        .agg(F.count_distinct("value").alias("n_distinct"))
+        .agg(F.sqrt(variance).alias("std"), *quantiles(QUARTILES))
     )
+    listed = ({"column_name": name, "is_numeric": slot_of(name) == "value"} for name in rows.columns)
     return (
-        rows.agg(row_per("column_name", rows.columns, summary))
-        .join(of_numbers.unionByName(of_others, allowMissingColumns=True), "column_name", "left")
+        small_frame(rows.sparkSession, listed, "column_name string, is_numeric boolean")
+        .join(F.broadcast(of_all), "column_name", "left")
+        .join(F.broadcast(of_numbers), "column_name", "left")
+        .fillna(0, ["n_rows", "n_null", "n_distinct", "n_zero"])
         .select(
             "column_name",
             "n_rows",
             "n_null",
             F.try_divide(100 * F.col("n_null"), "n_rows").alias("null_pct"),
-            F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
-            "n_zero",
+            "n_distinct",
+            F.when(F.col("is_numeric"), F.col("n_zero")).alias("n_zero"),
             "mean",
             "std",
             "min_value",

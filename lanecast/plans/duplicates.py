@@ -13,6 +13,7 @@ from lanecast.functions.text import normalised_label, number_or_null, text_or_nu
 from lanecast.functions.weather import severity
 from lanecast.operators.dedup import collapse_copies, first_per_key
 from lanecast.operators.ordering import with_rank
+from lanecast.session import staged
 from lanecast.sources.tables import LABEL_COLUMNS, READINGS, SOURCE_COLUMNS, STATION_TIME
 
 REPORTED_VALUES = tuple(name for name in SOURCE_COLUMNS if name != "date_time")
@@ -104,10 +105,10 @@ def duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every reading that shares its station and time with another, numbered in load order."""
     shown = [*LABEL_COLUMNS, "traffic_volume"]
     timed = READINGS.read(spark, data_dir).where(F.col("date_time").isNotNull())
-    members = with_rank(
-        timed.select("ingest_seq", *STATION_TIME, *shown), STATION_TIME, ["ingest_seq"], "member_no", "group_size"
-    )
-    return members.where(F.col("group_size") > 1).select("ingest_seq", *STATION_TIME, "group_size", "member_no", *shown)
+    repeated = staged(timed.groupBy(*STATION_TIME).count().where(F.col("count") > 1))
+    members = timed.select("ingest_seq", *STATION_TIME, *shown).join(repeated, list(STATION_TIME), "left_semi")
+    numbered = with_rank(members, STATION_TIME, ["ingest_seq"], "member_no", "group_size")
+    return numbered.select("ingest_seq", *STATION_TIME, "group_size", "member_no", *shown)
 
 
 def multi_label_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from lanecast.functions.clock import is_train
 from lanecast.functions.metrics import REPORT_DECIMALS, mae, regression_metrics, rmse, rounded, rounded_metrics
 from lanecast.functions.text import number_or_null
 from lanecast.operators.dedup import first_per_key, last_per_key
-from lanecast.operators.ordering import with_rank
 from lanecast.operators.quantiles import distribution, smallest_covering
 from lanecast.plans.cleaning import holiday_flag
 from lanecast.plans.duplicates import kept_readings
@@ -72,11 +71,10 @@ def forecast_model_ranking(spark: SparkSession, data_dir: str, output_dir: str |
             F.try_divide(mae(F.col("residual")), F.avg("y_true")).alias("relative_mae"),
         )
     )
-    ranked = with_rank(scores, [], ["rmse", "model_name"], "rmse_rank")
-    baseline = ranked.where(F.col("model_name") == BASELINE_MODEL).select("rmse").scalar()
-    ranking = ranked.select(
-        *scores.columns, (F.col("rmse") - baseline).alias("delta_rmse"), F.col("rmse_rank").cast("int")
-    )
+    # There is one row per served model, so one task ranks them.
+    baseline = F.max(F.when(F.col("model_name") == BASELINE_MODEL, F.col("rmse"))).over(Window.partitionBy())
+    rank = F.row_number().over(Window.orderBy("rmse", "model_name"))
+    ranking = staged(scores.withColumns({"delta_rmse": F.col("rmse") - baseline, "rmse_rank": rank}))
     shown = {**rounded_metrics(), "delta_rmse": rounded(F.col("delta_rmse"), REPORT_DECIMALS["rmse"])}
     Workspace(spark, output_dir).save_report(RANKING, ranking.withColumns(shown), order="rmse_rank")
     return ranking
