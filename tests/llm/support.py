@@ -86,4 +86,5 @@ def jaccard_components(sets, percent=80):
 
 
 def assert_runs_no_python(rows):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", rows._jdf.queryExecution().executedPlan().toString())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)

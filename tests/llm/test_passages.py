@@ -65,7 +65,7 @@ def test_putting_the_spans_back_restores_every_text(results):
 def test_paragraphs_are_clustered_as_by_comparing_all_pairs(spark):
     paragraphs = [edited(prose(seed % 3, 120), seed, seed % 5) for seed in range(90)]
     only_paragraphs = Repetition(passage_words=1000)
-    rows = remove_repeated_passages(documents(spark, enumerate(paragraphs)), only_paragraphs).orderBy("doc_id").collect()
+    rows = sorted(remove_repeated_passages(documents(spark, enumerate(paragraphs)), only_paragraphs).collect())
     firsts = [min(members) for members in jaccard_components([shingle_set(text, 5) for text in paragraphs])]
     assert 10 < len(set(firsts)) < 80
     assert [(row.text, row.source_ids) for row in rows] == [

@@ -1,6 +1,7 @@
 """Surrogates keep kind, form, distinctness and coreference. All personal data here is made up."""
 
 import re
+import unicodedata
 from itertools import product
 
 import pytest
@@ -33,7 +34,7 @@ TEXTS = {
 
 
 def shape(text):
-    return "".join("9" if sign.isdigit() else "A" if sign.isupper() else "a" if sign.isalpha() else sign for sign in text)
+    return [unicodedata.category(sign) if sign.isalnum() else sign for sign in text]
 
 
 def luhn(number):
@@ -79,7 +80,8 @@ def test_names_keep_gender_script_and_coreference(results):
     assert woman in set(GIVEN_NAMES["Latin", "female"].split()) - {"Anna"}
     assert man in set(GIVEN_NAMES["Latin", "male"].split()) - {"John"}
     assert surname != "Meyer" and surname.istitle()
-    woman, man = re.fullmatch(r"(\w+) (?!Петр)[А-Я][а-я]{3}ова и (\w+) (?!Сокол)[А-Я][а-я]{4}ов", results[4].text).groups()
+    pattern = r"(\w+) (?!Петр)[А-Я][а-я]{3}ова и (\w+) (?!Сокол)[А-Я][а-я]{4}ов"
+    woman, man = re.fullmatch(pattern, results[4].text).groups()
     assert woman in GIVEN_NAMES["Cyrillic", "female"].split() and man in GIVEN_NAMES["Cyrillic", "male"].split()
 
 
@@ -90,7 +92,8 @@ def test_texts_without_personal_data_stay_as_they_are(results):
 
 def test_surrogates_stay_distinct_when_their_shape_runs_out(spark):
     names = ["".join(letters) for letters in product("BCDFGHKLMNPRSTVZ", "aeio")]
-    mentions = small_frame(spark, ({"kind": "surname", "value": name} for name in names * 2), "kind string, value string")
+    records = [{"kind": "surname", "value": name} for name in names]
+    mentions = small_frame(spark, records * 2, "kind string, value string")
     chosen = [row.surrogate for row in assign_surrogates(mentions, "test key").collect()]
     assert len(chosen) == len(set(chosen) - set(names)) == len(names)
     assert {len(name) for name in chosen} == {2, 3}
