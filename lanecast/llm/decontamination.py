@@ -205,3 +205,35 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+# The same result for DuckDB, from joining every window to every stretch of every document.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
+),
+sizes AS (SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0),
+stretches AS (
+    SELECT is_item, id, size, unnest(range(len(words) - size + 1)) AS start,
+           unnest([words[skip + 1 : skip + size] FOR skip IN range(len(words) - size + 1)]) AS stretch
+    FROM texts JOIN sizes ON NOT is_item OR size = least(len(words), 10)
+),
+hits AS (
+    SELECT doc.id, CAST(item.id AS VARCHAR) AS item_id, unnest(range(doc.start, doc.start + doc.size)) AS word
+    FROM stretches doc JOIN stretches item USING (stretch)
+    WHERE item.is_item AND NOT doc.is_item
+)
+SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
+       count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       count(word) > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (id)
+WHERE NOT is_item
+GROUP BY id
+"""
