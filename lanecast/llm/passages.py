@@ -35,7 +35,10 @@ _CUT_COLUMNS = {
 
 @dataclass(frozen=True)
 class Repetition:
-    """What counts as a repeat. Nothing shorter than ``min_words`` does, which spares headings and stock phrases."""
+    """What counts as a repeat. Nothing shorter than ``min_words`` does, which spares headings and stock phrases.
+
+    What a document repeats from itself alone, such as a refrain, counts only ``within_documents``.
+    """
 
     min_words: int = 32
     passage_words: int = 50
@@ -43,6 +46,7 @@ class Repetition:
     threshold_percent: int = 80
     miss_probability: float = 1e-3
     max_hashes: int = 64
+    within_documents: bool = False
 
     def __post_init__(self):
         if not 2 <= self.min_words <= self.passage_words:
@@ -94,22 +98,27 @@ def _repeated_excerpts(texts: DataFrame, repetition: Repetition) -> DataFrame:
     return likely.join(settled(classes.where(F.col("size") > 1)), ["head", "tail"])
 
 
-def _repeats_by_document(paragraphs: DataFrame, excerpts: DataFrame, excerpt_words: int) -> DataFrame:
-    """Per document ``key``: where its repeated lines and excerpts are, which of them go, and their ``source_ids``."""
+def _repeats_by_document(paragraphs: DataFrame, excerpts: DataFrame, repetition: Repetition) -> DataFrame:
+    """Per document ``key``: its lines and excerpts that go, their ``source_ids``, and those that are others' source."""
     place, first = F.col("place"), F.col("first_place")
 
-    def marks(units: DataFrame, kind: str, goes: Column) -> DataFrame:
-        return units.select(
-            place["key"].alias("key"),
-            place["at"].alias(f"repeated_{kind}"),
-            F.when(goes, place["at"]).alias(f"removed_{kind}"),
-            F.when(goes, first["key"]["doc_id"]).alias("source_ids"),
+    def marks(units: DataFrame, kind: str, extent: int) -> DataFrame:
+        # In a text that runs in circles, excerpts that overlap their own first occurrence must not take it with them.
+        recurs = F.lit(repetition.within_documents) & (place["at"] >= first["at"] + extent)
+        is_copy = F.col("side") == 0
+        return (
+            units.where((place["key"] != first["key"]) | recurs)
+            .select(first, F.posexplode(F.array(place, first)).alias("side", "unit"))
+            .select(
+                "unit.key",
+                F.when(is_copy, F.col("unit.at")).alias(f"removed_{kind}"),
+                F.when(~is_copy, F.col("unit.at")).alias(f"source_{kind}"),
+                F.when(is_copy, first["key"]["doc_id"]).alias("source_ids"),
+            )
         )
 
-    # In a text that runs in circles, excerpts that overlap their own first occurrence must not take it with them.
-    is_clear_of_first = (place["key"] != first["key"]) | (place["at"] >= first["at"] + excerpt_words)
-    marked = marks(paragraphs, "lines", place != first).unionByName(
-        marks(excerpts, "excerpts", is_clear_of_first), allowMissingColumns=True
+    marked = marks(paragraphs, "lines", 1).unionByName(
+        marks(excerpts, "excerpts", repetition.min_words), allowMissingColumns=True
     )
     return marked.groupBy("key").agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in marked.columns[1:]))
 
@@ -126,8 +135,8 @@ def _cut(text: str, marks: dict[str, Sequence[int]], excerpt_words: int) -> tupl
             words[start : start + excerpt_words] = True
         return words
 
-    repeated = covered(marks["repeated_lines"], marks["repeated_excerpts"])
     removed = covered(marks["removed_lines"], marks["removed_excerpts"])
+    repeated = removed | covered(marks["source_lines"], marks["source_excerpts"])
     borders = word_bounds[np.flatnonzero(np.diff(removed, prepend=False, append=False))].tolist()
     rest = "".join(text[start:end] for start, end in zip([0, *borders[1::2]], [*borders[::2], len(text)]))
     return rest, repeated.sum(), removed.sum(), list(zip(borders[::2], borders[1::2]))
@@ -146,7 +155,7 @@ def remove_repeated_passages(docs: DataFrame, repetition: Repetition = Repetitio
     """
     texts = docs.select(document_key(docs).alias("key"), "text")
     paragraphs = settled(_repeated_paragraphs(texts, repetition))
-    repeats = settled(_repeats_by_document(paragraphs, _repeated_excerpts(texts, repetition), repetition.min_words))
+    repeats = settled(_repeats_by_document(paragraphs, _repeated_excerpts(texts, repetition), repetition))
     marked = texts.join(repeats, "key", "left").withColumn("is_null", F.col("text").isNull())
 
     def cut_texts(batches: Batches) -> Batches:

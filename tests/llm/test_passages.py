@@ -33,7 +33,6 @@ def test_a_similar_paragraph_goes_whole_and_the_first_stays(results):
     assert (results[1].text, results[1].n_removed_words) == (TEXTS[1], 0)
     assert results[1].n_repeated_words >= 90 + 32
     assert (results[2].text, results[2].n_removed_words, results[2].source_ids) == (" 😀 Title\n\nend", 90, [1])
-    assert results[8].text == f"{prose(8, 60)}\nbetween\n"
 
 
 def test_a_pasted_passage_is_found_at_any_place(results):
@@ -44,13 +43,16 @@ def test_a_pasted_passage_is_found_at_any_place(results):
         assert results[doc_id].source_ids == [1]
 
 
-def test_short_repeats_tied_rows_and_odd_texts_are_left_alone(results):
-    for doc_id in (5, 6, 9, None, *range(20, 20 + len(ODD_TEXTS))):
+def test_short_repeats_refrains_tied_rows_and_odd_texts_are_left_alone(results):
+    for doc_id in (5, 6, 7, 8, 9, None, *range(20, 20 + len(ODD_TEXTS))):
         assert (results[doc_id].text, results[doc_id].removed) == (TEXTS[doc_id], [])
 
 
-def test_a_text_that_runs_in_circles_keeps_its_beginning(results):
-    assert 32 <= len(results[7].text.split()) <= 50
+def test_within_documents_the_first_occurrence_stays_even_in_a_text_that_runs_in_circles(spark):
+    docs = documents(spark, [(7, TEXTS[7]), (8, TEXTS[8])])
+    circling, refrain = sorted(remove_repeated_passages(docs, Repetition(within_documents=True)).collect())
+    assert 32 <= len(circling.text.split()) <= 50
+    assert refrain.text == f"{prose(8, 60)}\nbetween\n"
 
 
 def test_putting_the_spans_back_restores_every_text(results):
