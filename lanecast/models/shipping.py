@@ -8,7 +8,7 @@ from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
-from lanecast.session import new_folder
+from lanecast.session import own_folder
 from lanecast.sources import files
 
 _PACKAGE = "lanecast"
@@ -25,7 +25,7 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, package_files(_PACKAGE), _PACKAGE)
-        path = f"{new_folder(spark)}.zip"
+        path = f"{own_folder(spark)}/{_PACKAGE}-shipped.zip"
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _served_applications.add(context.applicationId)

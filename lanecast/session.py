@@ -21,6 +21,7 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"lanecast-{uuid.uuid4().hex}"
+_STAGED = "staged"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -52,16 +53,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def own_folder(spark: SparkSession) -> str:
+    """This process's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}"
+
+
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in this process's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{uuid.uuid4().hex}"
+    """An unused path for an intermediate result."""
+    return f"{own_folder(spark)}/{_STAGED}/{uuid.uuid4().hex}"
 
 
-def end_session(spark: SparkSession) -> None:
-    """Remove what this process wrote under ``new_folder`` paths, and stop the session."""
+def _remove_own(spark: SparkSession, name: str = "") -> None:
     if spark.sparkContext.getCheckpointDir() is not None:
-        file_system, own_folder = files.locate(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
-        file_system.delete(own_folder, True)
+        file_system, location = files.locate(spark, f"{own_folder(spark)}/{name}")
+        file_system.delete(location, True)
+
+
+def remove_staged(spark: SparkSession) -> None:
+    """Remove what this process wrote under ``new_folder`` paths. Results that still read from there become unusable."""
+    _remove_own(spark, _STAGED)
+
+
+def end_session(spark: SparkSession) -> None:
+    """Remove this process's part of the shared folder, and stop the session."""
+    _remove_own(spark)
     spark.stop()
 
 
