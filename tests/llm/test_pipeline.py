@@ -20,7 +20,9 @@ def data_folder(folder, rows):
     return write_corpus(folder, documents=rows, labels=labels, benchmark=[(0, QUESTION)])
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_last_one_kept_even_without_broadcasts(spark, tmp_path, with_settings, monkeypatch):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("lanecast.llm.corpus.MAX_BROADCAST_ROWS", -1)
     data_dir, docs = data_folder(tmp_path, []), documents(spark, ALL)
     outcomes = [COPIES + LEAKED + WITH_SECRET, LEAKED + WITH_SECRET, WITH_SECRET, REDACTED]
     for (name, stage), remaining in zip(corpus_pipeline.STAGES[:-1], outcomes, strict=True):
