@@ -39,10 +39,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = N_BUCKE
     """
     marks = lookup_side(trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)))
     counts = (
-        docs.select("doc_id", "text")
-        .join(marks, "doc_id", "left")
-        .select("is_trusted", once(_token_hashes(F.col("text"))).alias("tokens"))
-        .select("is_trusted", F.explode(_features(F.col("tokens"))).alias("feature"))
+        _with_feature_rows(docs.select("doc_id", "text").join(marks, "doc_id", "left"))
         .groupBy(F.pmod("feature", F.lit(n_buckets)).alias("bucket"))
         .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
         .collect()
@@ -92,7 +89,7 @@ def _assessed(docs: DataFrame, carried: Column, log_ratios: Sequence[float], rul
     return (
         docs.select(carried.alias("carried"), F.coalesce(text, F.lit("")).alias("text"))
         .withColumn("lines", once(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))))
-        .withColumn("tokens", once(_token_hashes(text)))
+        .withColumn("tokens", once(F.transform(_tokens(text), lambda token: F.hash(token))))
         .withColumn("words", once(_split_at_spaces(F.regexp_replace(text, r"[\x09-\x0D]", " "))))
         .withColumn("windows", once(_sorted_windows(words)))
         .select("carried", F.inline(F.array(measures)))
@@ -106,17 +103,27 @@ def _split_at_spaces(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def _token_hashes(text: Column) -> Column:
+def _tokens(text: Column) -> Column:
     """Runs of punctuation are tokens of their own, so that markup weighs the same whichever word it sticks to."""
-    tokens = _split_at_spaces(F.regexp_replace(text, r"[\p{Punct}\x09-\x0D]+", " $0 "))
-    return F.transform(tokens, lambda token: F.hash(token))
+    return _split_at_spaces(F.regexp_replace(text, r"[\p{Punct}\x09-\x0D]+", " $0 "))
 
 
 def _features(tokens: Column) -> Column:
-    """Each token, and each token with the next one or with the end of the text."""
+    """Each hashed token, and each one with the next or with the end of the text."""
     return F.concat(tokens, F.transform(tokens, lambda token, place: F.hash(token, F.get(tokens, place + 1))))
 
 
+def _with_feature_rows(docs: DataFrame) -> DataFrame:
+    """A row for each of a text's ``_features``. Unlike lambdas, this compiles into one loop with the counting."""
+    token, following = F.hash("token"), F.get("tokens", F.col("place") + 1)
+    pair = F.hash(token, F.when(following.isNotNull(), F.hash(following)))
+    return (
+        docs.withColumn("tokens", once(_tokens(F.col("text"))))
+        .select("*", F.posexplode("tokens").alias("place", "token"))
+        .withColumn("feature", F.explode(F.array(token, pair)))
+    )
+
+
 def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:
     # Catalyst folds this into one array constant.
     table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")

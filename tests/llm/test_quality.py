@@ -69,3 +69,9 @@ def test_without_trusted_texts_or_any_texts_nothing_is_penalised(spark):
     for docs in (documents(spark, enumerate(JUNK)), nothing):
         assert set(fit_log_ratios(docs, trusted=nothing)) == {0}
     assert assess_quality(nothing, [0.0]).collect() == []
+
+
+def test_counting_and_scoring_see_the_same_features(spark):
+    docs = documents(spark, [(1, f"{prose(1, 30)}\n\té 😀 <b>x</b>"), (2, "other"), (3, None), (4, "")])
+    counted = [float(ratio > 0) for ratio in fit_log_ratios(docs, docs.where("doc_id = 1"), n_buckets=1024)]
+    assert {row.doc_id: row.log_ratio for row in assess_quality(docs, counted).collect()} == {1: 1, 2: 0, 3: 0, 4: 0}
