@@ -3,11 +3,14 @@
 Each class's model backs off from word pairs to the number of different words that a word follows, and from there to
 the same number in both classes together. A word keeps counts of its own per class only if it is telling: if it follows
 clearly more different words in one class than that class's size explains. All other words, the rare ones above all,
-use the shared counts in both models. So neither chance nor a text copied a thousand times, whose words always follow
-the same words, makes a word look toxic.
+are plain and use the shared counts in both models. So neither chance nor a text copied a thousand times, whose words
+always follow the same words, makes a word look toxic.
 
-All training texts are counted, in Spark. The models are then pruned to a fixed size, and what is pruned goes to the
-backoff, so that scoring needs no shuffle.
+After any word, the classes thus differ in how likely each telling word is, and in how likely a plain word is. Which
+plain word it will be is drawn from the shared counts, and cancels when the two log-likelihoods are compared.
+
+The models are tables that grow with the training texts, and nothing is pruned. Tasks hold the rows of the commonest
+plain words, which price most of a text in place. The remaining pairs are joined with the tables.
 """
 
 import math
@@ -21,16 +24,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm.corpus import DOCUMENTS, LABELS, lookup_side, most_frequent, settled
-from lanecast.llm.words import AT_PUNCTUATION, HASH_STEP, Batches, Words, chunks, in_tasks, map_texts
+from lanecast.llm.words import AT_PUNCTUATION, HASH_STEP, Batches, Words, bounds_of, chunks, in_tasks, map_texts
 
 DISCOUNT = 0.75
 TOXIC_FROM = 0.7
+# At 16 bytes each, 16 MB.
+RESIDENT_WORDS = 1_000_000
 
 _CLASSES = ("ordinary", "toxic")
 _WORD_BITS = 32
 _WORD_MASK = 2**_WORD_BITS - 1
+_TEXT_START = 0
 # The likelihood-ratio statistic that chance exceeds one time in twenty.
 _SIGNIFICANT = 3.84
+# Log ratios are whole numbers of these units, so their sum doesn't depend on where or in what order it is taken.
+_UNITS_PER_NAT = 2**24
 
 
 @dataclass(frozen=True)
@@ -38,50 +46,68 @@ class ToxicitySettings:
     """``min_lift`` is how many times likelier in one class a telling word must be shown to be.
 
     A text's log-likelihood ratio is divided by its words plus ``damping_words``, and counts as the evidence of
-    ``evidence_words`` words. ``max_words`` and ``max_pairs`` bound the model that tasks hold: 20 MB by default.
+    ``evidence_words`` words.
     """
 
     min_lift: float = 4.0
     damping_words: int = 50
     evidence_words: int = 300
-    max_words: int = 200_000
-    max_pairs: int = 500_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Per class, P(word | previous) = direct[pair] + backoff[previous] * lower[word].
+    """Per class, P(telling word | previous) = direct / total + backoff * lower, and P(plain word | previous) = plain.
 
-    The last column of each array stands for everything that isn't in ``words`` or ``pairs``.
+    ``telling_words`` has ``lower`` per ``word``, ``telling_pairs`` has ``direct`` per ``pair``, and ``contexts`` has
+    the rest per ``previous`` word. Column names end in the class. At a text's start and after an unseen word only the
+    lower order counts, which leaves ``plain_shares`` to the plain words.
     """
 
-    words: pd.Index
-    pairs: pd.Index
-    direct: np.ndarray
-    backoff: np.ndarray
-    lower: np.ndarray
+    telling_words: DataFrame
+    telling_pairs: DataFrame
+    contexts: DataFrame
+    plain_shares: dict[str, float]
     prior_log_odds: float
     settings: ToxicitySettings
 
-    def log_likelihoods(self, words: Words) -> list[np.ndarray]:
-        """Each text's log-likelihood as ordinary and as toxic text."""
-        pairs, owners = _word_pairs(words)
-        current, known_pairs = self.words.get_indexer(pairs & _WORD_MASK), self.pairs.get_indexer(pairs)
-        previous = np.roll(current, 1)
-        previous[words.bounds[:-1][words.counts > 0]] = -1
-        return [
-            np.bincount(owners, np.log(direct[known_pairs] + backoff[previous] * lower[current]), len(words.counts))
-            for direct, backoff, lower in zip(self.direct, self.backoff, self.lower)
-        ]
+    def price_pairs(self, pairs: DataFrame) -> DataFrame:
+        """For each ``pair``, the ``log_ratio`` of its second word's probability as toxic and as ordinary text."""
+
+        def probability(name: str) -> Column:
+            direct = F.coalesce(F.col(f"direct_{name}") / F.col(f"total_{name}"), F.lit(0))
+            as_telling = direct + F.coalesce(f"backoff_{name}", F.lit(1)) * F.col(f"lower_{name}")
+            return F.coalesce(as_telling, f"plain_{name}", F.lit(self.plain_shares[name]))
+
+        return (
+            _unpacked(pairs)
+            .join(self.telling_pairs, "pair", "left")
+            .join(self.telling_words, "word", "left")
+            .join(self.contexts, "previous", "left")
+            .select("pair", _log_ratio(probability("toxic"), probability("ordinary")))
+        )
+
+    def commonest_plain_words(self, limit: int) -> pd.Series:
+        """For at most ``limit`` plain words, the log ratio of any plain word that follows."""
+        common = most_frequent(self.contexts.where("is_plain"), F.col("count"), limit)
+        table = common.select("previous", _log_ratio(F.col("plain_toxic"), F.col("plain_ordinary"))).toArrow()
+        return table.to_pandas().set_index("previous")["log_ratio"]
 
 
-def _word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each word with the one before it, or with 0 at a text's start, packed into one number; and the text it is in."""
+def _log_ratio(as_toxic: Column, as_ordinary: Column) -> Column:
+    return F.rint(F.log(as_toxic / as_ordinary) * _UNITS_PER_NAT).cast("long").alias("log_ratio")
+
+
+def _word_pairs(words: Words) -> np.ndarray:
+    """Each word's hash below that of the word before it, packed into one number."""
     current = words.hashes & np.uint64(_WORD_MASK)
     previous = np.roll(current, 1)
-    previous[words.bounds[:-1][words.counts > 0]] = 0
-    owners = np.repeat(np.arange(len(words.counts)), words.counts)
-    return (previous << np.uint64(_WORD_BITS) | current).view(np.int64), owners
+    previous[words.bounds[:-1][words.counts > 0]] = _TEXT_START
+    return (previous << np.uint64(_WORD_BITS) | current).view(np.int64)
+
+
+def _unpacked(pairs: DataFrame) -> DataFrame:
+    pair = F.col("pair")
+    return pairs.withColumns({"previous": F.shiftrightunsigned(pair, _WORD_BITS), "word": pair.bitwiseAND(_WORD_MASK)})
 
 
 def _pair_counts(training: DataFrame) -> DataFrame:
@@ -89,7 +115,8 @@ def _pair_counts(training: DataFrame) -> DataFrame:
 
     def list_pairs(batches: Batches) -> Batches:
         for labels, texts in chunks(batches):
-            pairs, owners = _word_pairs(Words.split(texts, AT_PUNCTUATION))
+            words = Words.split(texts, AT_PUNCTUATION)
+            pairs, owners = _word_pairs(words), np.repeat(np.arange(len(texts)), words.counts)
             is_first = ~pd.Series(pairs.view(np.uint64) + owners.view(np.uint64) * HASH_STEP).duplicated().to_numpy()
             yield pa.record_batch([pairs[is_first], labels["is_toxic"].take(owners[is_first])], ["pair", "is_toxic"])
 
@@ -97,24 +124,69 @@ def _pair_counts(training: DataFrame) -> DataFrame:
     return in_tasks(training, list_pairs, "pair long, is_toxic boolean").groupBy("pair").agg(*counts)
 
 
-def _is_telling(totals: np.ndarray, min_lift: float) -> Column:
+def _shared() -> Column:
+    return F.col("ordinary") + F.col("toxic")
+
+
+def _sums(rows: DataFrame, *per_class: dict[str, Column]) -> list[dict[str, float]]:
+    """The total of each class's column in each of the given sets, from one pass."""
+    totals = (F.struct(*(F.sum(column).alias(name) for name, column in columns.items())) for columns in per_class)
+    return [{name: total[name] or 0 for name in _CLASSES} for total in rows.agg(*totals).first()]
+
+
+def _is_telling(totals: dict[str, float], min_lift: float) -> Column:
     """Whether a word's counts lean to one class significantly more than ``min_lift`` times the ``totals`` do."""
     telling = F.lit(False)
-    if totals.all():
-        for own, other in ((0, 1), (1, 0)):
-            inside, outside = F.col(_CLASSES[own]), F.col(_CLASSES[other])
-            expected = (inside + outside) * float(min_lift * totals[own] / (min_lift * totals[own] + totals[other]))
-            cells = ((inside, expected), (outside, inside + outside - expected))
+    if all(totals.values()):
+        for own, other in (_CLASSES, _CLASSES[::-1]):
+            expected = _shared() * (min_lift * totals[own] / (min_lift * totals[own] + totals[other]))
+            cells = ((F.col(own), expected), (F.col(other), _shared() - expected))
             statistic = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / due) for seen, due in cells)
-            telling |= (inside > expected) & (statistic >= _SIGNIFICANT)
-    return telling
+            telling |= (F.col(own) > expected) & (statistic >= _SIGNIFICANT)
+    return telling & (_shared() > 1)
 
 
-def _tied(totals: np.ndarray) -> list[Column]:
+def _tied(totals: dict[str, float]) -> dict[str, Column]:
     """Each class's count at the scale of the whole corpus: its own for a telling word, and else the shared one."""
-    shared = F.col("ordinary") + F.col("toxic")
-    scales = (totals.sum() / np.maximum(totals, 1)).tolist()
-    return [F.when(F.col("telling"), F.col(name) * scale).otherwise(shared) for name, scale in zip(_CLASSES, scales)]
+    scales = {name: sum(totals.values()) / max(total, 1) for name, total in totals.items()}
+    return {name: F.when(F.col("telling"), F.col(name) * scale).otherwise(_shared()) for name, scale in scales.items()}
+
+
+def _discounted(counts: dict[str, Column]) -> dict[str, Column]:
+    """Absolute discounting. As in modified Kneser-Ney, what was seen once has its own discount: here, all of it."""
+    return {
+        name: F.when((_shared() > 1) & (count > DISCOUNT), count - DISCOUNT).otherwise(0.0)
+        for name, count in counts.items()
+    }
+
+
+def _lower_order(pairs: DataFrame, min_lift: float) -> DataFrame:
+    """Each telling ``word`` with its ``lower`` probabilities, from the number of different words that it follows."""
+    words = settled(pairs.groupBy("word").agg(*(F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES)))
+    (sizes,) = _sums(words, {name: F.col(name) for name in _CLASSES})
+    words = words.withColumn("telling", _is_telling(sizes, min_lift))
+    counts = _tied(sizes)
+    discounted = _discounted(counts)
+    discounts = {name: F.when(_shared() > 1, counts[name] - discounted[name]) for name in _CLASSES}
+    totals, freed = _sums(words, counts, discounts)
+
+    def lower(name: str) -> Column:
+        # Words seen once or never are discounted together, as one unknown word with one extra count.
+        from_shared = (freed[name] + DISCOUNT) * _shared() / (sum(sizes.values()) + 1)
+        return ((discounted[name] + from_shared) / (totals[name] + 1)).alias(f"lower_{name}")
+
+    return words.where("telling").select("word", "telling", *map(lower, _CLASSES))
+
+
+def _contexts(flagged_pairs: DataFrame, counts: dict[str, Column], plain_shares: dict[str, float]) -> DataFrame:
+    """Per ``previous`` word its ``count``, and each class's ``total``, ``backoff`` weight and ``plain`` probability."""
+    columns = [F.sum(_shared()).alias("count")]
+    for name, discounted in _discounted(counts).items():
+        total = F.greatest(F.sum(counts[name]), F.lit(1))
+        backoff = 1 - F.sum(discounted) / total
+        plain = F.sum(F.when(F.col("telling"), 0).otherwise(discounted)) / total + backoff * plain_shares[name]
+        columns += [total.alias(f"total_{name}"), backoff.alias(f"backoff_{name}"), plain.alias(f"plain_{name}")]
+    return flagged_pairs.groupBy("previous").agg(*columns)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -126,72 +198,67 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     classes = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("is_toxic"))
     classes = lookup_side(classes)
     n_labels, n_toxic = classes.agg(F.count("*"), F.count_if("is_toxic")).first()
-
-    pairs = settled(_pair_counts(docs.select("doc_id", "text").join(classes, "doc_id").drop("doc_id")))
-    pairs = pairs.withColumn("word", F.col("pair").bitwiseAND(_WORD_MASK))
-    kinds = [F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES]
-    sums = pairs.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in _CLASSES), *kinds).first()
-    pair_totals, continuation_totals = np.reshape(sums, (2, len(_CLASSES)))
-
-    shared = F.col("ordinary") + F.col("toxic")
-    words = pairs.groupBy("word").agg(*kinds).where(shared > 1)
-    words = settled(words.withColumn("telling", _is_telling(continuation_totals, settings.min_lift)))
-    telling_first = shared + F.col("telling").cast("long") * int(continuation_totals.sum())
-    words = most_frequent(words, telling_first, settings.max_words)
-
-    flagged = pairs.join(F.broadcast(words.where("telling").select("word", "telling")), "word", "left")
-    contexts = (
-        flagged.groupBy(F.shiftrightunsigned("pair", _WORD_BITS).alias("word"))
-        .agg(*map(F.sum, _tied(pair_totals)))
-        .join(words, "word", "left_semi")
-    )
-    frequent = most_frequent(flagged.where(shared > 1), shared, settings.max_pairs)
-    tables = (
-        words.select("word", *_tied(continuation_totals), shared).toDF("word", *_CLASSES, "shared"),
-        contexts.toDF("word", *_CLASSES),
-        frequent.select("pair", *_tied(pair_totals)).toDF("pair", *_CLASSES),
+    pairs = _unpacked(settled(_pair_counts(docs.select("doc_id", "text").join(classes, "doc_id").drop("doc_id"))))
+
+    telling_words = settled(_lower_order(pairs, settings.min_lift))
+    (telling_shares,) = _sums(telling_words, {name: F.col(f"lower_{name}") for name in _CLASSES})
+    plain_shares = {name: 1 - share for name, share in telling_shares.items()}
+
+    (sizes,) = _sums(pairs, {name: F.col(name) for name in _CLASSES})
+    counts, flags = _tied(sizes), telling_words.select("word", "telling")
+    flagged = pairs.where(F.col("previous") != _TEXT_START).join(flags, "word", "left")
+    direct = [count.alias(f"direct_{name}") for name, count in _discounted(counts).items()]
+    contexts = _contexts(flagged, counts, plain_shares).join(flags.toDF("previous", "telling"), "previous", "left")
+    return ToxicityModel(
+        telling_words=telling_words,
+        telling_pairs=settled(flagged.where("telling").select("pair", *direct)),
+        contexts=settled(contexts.withColumn("is_plain", F.col("telling").isNull()).drop("telling")),
+        plain_shares=plain_shares,
+        prior_log_odds=math.log((n_toxic + 1) / (n_labels - n_toxic + 1)),
+        settings=settings,
     )
-    counts = [table.toArrow().to_pandas().set_index(table.columns[0]).sort_index() for table in tables]
-    prior_log_odds = math.log((n_toxic + 1) / (n_labels - n_toxic + 1))
-    return ToxicityModel(*_smoothed(*counts, continuation_totals.sum()), prior_log_odds, settings)
-
-
-def _smoothed(words: pd.DataFrame, contexts: pd.DataFrame, pairs: pd.DataFrame, n_continuations: int) -> tuple:
-    """Interpolated absolute discounting at both levels, from the pruned counts."""
-    previous = words.index.get_indexer(pairs.index.to_numpy() >> _WORD_BITS & _WORD_MASK)
-    is_usable = (previous >= 0) & (words.index.get_indexer(pairs.index.to_numpy() & _WORD_MASK) >= 0)
-    pairs, previous = pairs[is_usable], previous[is_usable]
-
-    unknown = n_continuations - words["shared"].sum() + 1
-    shared = np.append(words["shared"], unknown) / (n_continuations + 1)
-    direct, backoff, lower = [], [], []
-    for name in _CLASSES:
-        continuations = np.append(words[name], unknown)
-        discounted = np.maximum(continuations - DISCOUNT, 0) / continuations.sum()
-        lower.append(discounted + (1 - discounted.sum()) * shared)
-        totals = contexts[name].reindex(words.index).to_numpy()[previous]
-        discounted = np.maximum(pairs[name].to_numpy() - DISCOUNT, 0) / np.maximum(totals, 1)
-        direct.append(np.append(discounted, 0))
-        backoff.append(1 - np.bincount(previous, discounted, len(words) + 1))
-    return words.index, pairs.index, np.array(direct), np.array(backoff), np.array(lower)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, a ``score`` from 0 to 1, and its log-likelihood per word under each model.
-
-    Only the text is scored, and all of it. Null and wordless texts get the share of toxic labels. Null ids and repeated
-    rows are scored like any other row, other columns are ignored, and no rows give no rows.
-    """
-    shared_model, settings = docs.sparkSession.sparkContext.broadcast(model), model.settings
 
-    def per_word(texts: Sequence[bytes]) -> list[np.ndarray]:
+
+def _price_in_place(docs: DataFrame, common_words: pd.Series) -> DataFrame:
+    """Per text: its ``n_words``, the ``common_ratio`` over its pairs of two common words, and its ``other_pairs``."""
+    resident = docs.sparkSession.sparkContext.broadcast(common_words)
+
+    def price_common_pairs(texts: Sequence[bytes]) -> list:
         words = Words.split(texts, AT_PUNCTUATION)
-        length = np.maximum(words.counts + settings.damping_words, 1)
-        return [total / length for total in shared_model.value.log_likelihoods(words)]
+        pairs = _word_pairs(words)
+        current = resident.value.index.get_indexer(pairs & _WORD_MASK)
+        previous = np.roll(current, 1)
+        is_common = (current >= 0) & (previous >= 0) & (pairs >> _WORD_BITS != _TEXT_START)
+        others = np.flatnonzero(~is_common)
+        other_bounds = np.searchsorted(others, words.bounds)
+        running = bounds_of(resident.value.to_numpy()[previous[is_common]])
+        other_pairs = pa.ListArray.from_arrays(other_bounds.astype(np.int32), pairs[others])
+        return [words.counts, np.diff(running[words.bounds - other_bounds]), other_pairs]
+
+    added = "n_words long, common_ratio long, other_pairs array<long>"
+    return map_texts(docs.select("doc_id", "text"), price_common_pairs, added)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, resident_words: int = RESIDENT_WORDS) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, a ``score`` from 0 to 1, and the ``log_ratio`` of its two likelihoods per word.
+
+    Only the text is scored, and all of it. ``resident_words`` bounds what a task holds, and has no bearing on the
+    result.
+
+    Null and wordless texts get the share of toxic labels. Null ids and repeated rows are scored like any other row,
+    other columns are ignored, and no rows give no rows.
+    """
+    texts = _price_in_place(docs, model.commonest_plain_words(resident_words))
+    texts = settled(texts.withColumn("row", F.monotonically_increasing_id()))
+    others = texts.select("row", F.explode("other_pairs").alias("pair"))
+    prices = settled(model.price_pairs(others.select("pair").distinct()))
+    rest = settled(others.join(prices, "pair").groupBy("row").agg(F.sum("log_ratio").alias("other_ratio")))
 
-    scored = map_texts(docs.select("doc_id", "text"), per_word, "as_ordinary double, as_toxic double")
-    log_odds = model.prior_log_odds + settings.evidence_words * (F.col("as_toxic") - F.col("as_ordinary"))
-    return scored.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "as_ordinary", "as_toxic")
+    length = F.greatest(F.col("n_words") + model.settings.damping_words, F.lit(1))
+    log_ratio = (F.col("common_ratio") + F.coalesce("other_ratio", F.lit(0))) / _UNITS_PER_NAT / length
+    log_odds = model.prior_log_odds + model.settings.evidence_words * log_ratio
+    score = 1 / (1 + F.exp(-log_odds))
+    return texts.join(rest, "row", "left").select("doc_id", score.alias("score"), log_ratio.alias("log_ratio"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,5 +268,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(docs, LABELS.read(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "as_ordinary", "as_toxic"
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "log_ratio"
     )

@@ -4,17 +4,17 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import pairwise
+from functools import partial
+from itertools import pairwise, product
 
-import numpy as np
 import pytest
 
 from lanecast.llm.toxicity import DISCOUNT, ToxicitySettings, fit_toxicity, score_toxicity, toxicity_scores
-from lanecast.llm.words import AT_PUNCTUATION, Words
 from lanecast.session import small_frame
-from tests.llm.support import documents, in_order, prose, with_odd_rows, write_corpus
+from tests.llm.support import VOCABULARY, documents, in_order, prose, with_odd_rows, write_corpus
 
 INSULTS = ["Grobnik", "snarfle!", "vexwit", "drazzle,"]
+UNSEEN = "unseen"
 
 
 def insulting(seed, n_words):
@@ -46,40 +46,71 @@ def test_held_out_texts_are_told_apart_and_their_labels_are_never_used(spark, tm
     assert toxicity_scores(spark, write_corpus(tmp_path, documents=CORPUS, labels=absent)).collect() == scores
 
 
-def test_without_telling_words_both_models_are_interpolated_kneser_ney(spark):
-    rng = random.Random(0)
-    texts = [rng.choices("abcde", [8, 4, 2, 1, 1], k=6) for _ in range(30)]
-    model = fit_toxicity(documents(spark, enumerate(map(" ".join, texts))), labels(spark, [(n, 0) for n in range(30)]))
+def kneser_ney_models(texts_by_class, telling):
+    """Both whole models in plain Python, as functions of the previous word that give every word's probability."""
+    pairs = [Counter(pair for words in texts for pair in set(pairwise([None, *words]))) for texts in texts_by_class]
+    follows = [Counter(word for _, word in counts) for counts in pairs]
+    all_pairs, all_follows = pairs[0] + pairs[1], follows[0] + follows[1]
+
+    def tied(own, shared, key, word):
+        return own[key] * shared.total() / own.total() if word in telling else shared[key]
 
-    pairs = Counter(pair for words in texts for pair in set(pairwise([None, *words])))
-    follows = Counter(word for _, word in pairs)
-    total = len(pairs) + 1
+    def interpolated(counts, times_seen, lower):
+        total = max(sum(counts.values()), 1)
+        direct = {word: max(count - DISCOUNT, 0) / total for word, count in counts.items() if times_seen[word] > 1}
+        return {word: direct.get(word, 0) + (1 - sum(direct.values())) * share for word, share in lower.items()}
 
-    def probability(previous, word):
-        lower = (follows[word] - DISCOUNT + DISCOUNT * (len(follows) + 1) * follows[word] / total) / total
-        seen = {pair[1]: count for pair, count in pairs.items() if previous and pair[0] == previous}
-        direct = {after: (count - DISCOUNT) / sum(seen.values()) for after, count in seen.items() if count > 1}
-        return direct.get(word, 0) + (1 - sum(direct.values())) * lower
+    def kneser_ney(own_pairs, own_follows, previous):
+        with_unseen = Counter([UNSEEN, *(word if all_follows[word] > 1 else UNSEEN for word in all_follows.elements())])
+        continuations = dict(with_unseen) | {word: tied(own_follows, all_follows, word, word) for word in telling}
+        shared = {word: count / with_unseen.total() for word, count in with_unseen.items()}
+        seen = {word: count for (before, word), count in all_pairs.items() if previous and before == previous}
+        counts = {word: tied(own_pairs, all_pairs, (previous, word), word) for word in seen}
+        return interpolated(counts, seen, interpolated(continuations, with_unseen, shared))
 
-    expected = sum(math.log(probability(*pair)) for pair in pairwise([None, *"aabedcea"]))
-    actual = model.log_likelihoods(Words.split([b"a A b, e d c e a"], AT_PUNCTUATION))
-    assert np.ravel(actual) == pytest.approx([expected, expected])
+    def distribution(own_pairs, own_follows, previous):
+        own, shared = kneser_ney(own_pairs, own_follows, previous), kneser_ney(all_pairs, all_follows, previous)
+        own_plain, shared_plain = (1 - sum(shares[word] for word in telling) for shares in (own, shared))
+        return {word: own[word] if word in telling else own_plain * shared[word] / shared_plain for word in own}
 
+    return [partial(distribution, *counts) for counts in zip(pairs, follows)]
 
-def test_a_pruned_model_is_normalised_ignores_copies_and_scores_every_row(spark):
+
+def test_scores_compare_two_whole_kneser_ney_models_however_much_of_them_the_tasks_hold(spark):
+    rng = random.Random(0)
+    ordinary = [rng.choices("abcdefghijklmnop", range(1, 17), k=12) for _ in range(150)] + [list("axb"), list("q")]
+    toxic = [rng.choices("abcdefghijklmnopxy", [*range(1, 17), 25, 25], k=12) for _ in range(25)]
+    marks = [(doc_id, int(doc_id >= len(ordinary))) for doc_id in range(len(ordinary + toxic))]
+    training = documents(spark, enumerate(map(" ".join, ordinary + toxic)))
+    model = fit_toxicity(training, labels(spark, marks), ToxicitySettings(min_lift=3))
+    assert model.telling_words.count() == 2
+    as_ordinary, as_toxic = kneser_ney_models([ordinary, toxic], telling={"x", "y"})
+    for distribution, previous in product((as_ordinary, as_toxic), (None, "a", "p", "x", UNSEEN)):
+        assert min(distribution(previous).values()) > 0 and sum(distribution(previous).values()) == pytest.approx(1)
+
+    def per_word(distribution, words):
+        total = sum(math.log(distribution(previous)[word]) for previous, word in pairwise([None, *words]))
+        return total / (len(words) + model.settings.damping_words)
+
+    texts = [list("aabedcep"), list("xypxxoaypp"), [UNSEEN, "x", UNSEEN, "p", "y"], ["p"], []]
+    expected = [per_word(as_toxic, words) - per_word(as_ordinary, words) for words in texts]
+    docs = documents(spark, enumerate(", ".join(words).upper() for words in texts))
+    whole, some, none = (sorted(score_toxicity(docs, model, limit).collect()) for limit in (100, 6, 0))
+    assert [row.log_ratio for row in whole] == pytest.approx(expected, abs=1e-8)
+    assert whole == some == none
+
+
+def test_a_model_ignores_copies_and_scores_every_row(spark, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     copies = [(1000 + number, "harmless rarity " + insulting("copied", 40)) for number in range(100)]
     marks = [*LABELS, *((doc_id, 1) for doc_id, _ in copies), (0, 0), (1, None), (None, 1)]
-    small = ToxicitySettings(max_words=300, max_pairs=200)
-    model = fit_toxicity(documents(spark, CORPUS + copies), labels(spark, marks), small)
-    assert 0 < len(model.words) <= 300 and 0 < len(model.pairs) <= 200
-    previous = model.words.get_indexer(model.pairs.to_numpy() >> 32 & 0xFFFFFFFF)
-    for direct, backoff, lower in zip(model.direct, model.backoff, model.lower):
-        assert lower.min() > 0 and backoff.min() > 0
-        assert np.bincount(previous, direct[:-1], len(backoff)) + backoff * lower.sum() == pytest.approx(1)
+    model = fit_toxicity(documents(spark, CORPUS + copies), labels(spark, marks))
+    assert 0 < len(model.commonest_plain_words(300)) <= 300
+    assert model.contexts.count() == len({*VOCABULARY, *INSULTS, "harmless", "rarity"})
 
     late_insults = f"{prose(0, 100_000)} {insulting(0, 400_000)}"
     rows = with_odd_rows([prose("new", 80), "harmless rarity " * 9, late_insults])
-    scores = score_toxicity(documents(spark, rows), model).collect()
+    scores = score_toxicity(documents(spark, rows), model, resident_words=300).collect()
     assert in_order((row.doc_id, row.score >= 0.7) for row in scores) == in_order((key, key == 2) for key, _ in rows)
     assert [row.score for row in scores if row.doc_id in (3, 4, 5)] == pytest.approx([151 / 502] * 3)
 
