@@ -5,7 +5,8 @@ Jaccard similarity and clustered into components, and all but the first of a com
 
 A passage pasted into the middle of a paragraph leaves that paragraph unlike any other. So MinHash is also taken over a
 sliding window: the lowest hash in each window picks an excerpt of a paragraph's least length. Every passage of
-``passage_words`` words holds a whole window, so its copies pick the same excerpt wherever they stand.
+``passage_words`` words holds a whole window, so its copies pick the same excerpt wherever they stand. The words beside
+the outermost excerpts are then compared with those at the first occurrence, which finds where the passage ends.
 """
 
 import re
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanecast.errors import JobError
@@ -25,6 +26,7 @@ from lanecast.llm.similarity import similarity_classes
 from lanecast.llm.words import AT_WHITESPACE, Batches, Words, bounds_of, chunks, in_tasks
 
 _WORD_WITH_SPACE = re.compile(r"\S+\s*", re.ASCII)
+_FLANKS = pa.list_(pa.struct({"at": pa.int64(), "before": pa.list_(pa.binary()), "after": pa.list_(pa.binary())}))
 _CUT_COLUMNS = {
     "text": pa.string(),
     "n_repeated_words": pa.int64(),
@@ -95,7 +97,50 @@ def _repeated_excerpts(texts: DataFrame, repetition: Repetition) -> DataFrame:
     shared_heads = settled(excerpts.groupBy("head").count().where(F.col("count") > 1))
     likely = settled(excerpts.join(shared_heads, "head", "left_semi")).withColumn("place", F.struct("key", "at"))
     classes = likely.groupBy("head", "tail").agg(F.min("place").alias("first_place"), F.count("*").alias("size"))
-    return likely.join(settled(classes.where(F.col("size") > 1)), ["head", "tail"])
+    repeated = likely.join(settled(classes.where(F.col("size") > 1)), ["head", "tail"])
+    return repeated.where(F.col("place") != F.col("first_place")).select("place", "first_place").distinct()
+
+
+def _flanks(texts: DataFrame, places: DataFrame, repetition: Repetition) -> DataFrame:
+    """Per excerpt's ``place``, the words ``before`` and ``after`` it that its window could reach, nearest first."""
+    reach = repetition.passage_words - repetition.min_words
+
+    def read_flanks(batches: Batches) -> Batches:
+        for rows, batch in chunks(batches):
+            words, flanks = Words.split(batch, AT_WHITESPACE), [[] for _ in batch]
+            for text, starts in enumerate(rows["starts"].to_pylist()):
+                for at in starts:
+                    n_before = min(at, reach)
+                    around = words.of_text(text, at - n_before, at + repetition.passage_words)
+                    flanks[text].append((at, around[:n_before][::-1], around[n_before + repetition.min_words :]))
+            yield pa.record_batch([rows["key"], pa.array(flanks, _FLANKS)], names=["key", "flanks"])
+
+    wanted = texts.join(settled(places.groupBy("key").agg(F.collect_set("at").alias("starts"))), "key")
+    added = "flanks array<struct<at: long, before: array<binary>, after: array<binary>>>"
+    flanks = in_tasks(wanted, read_flanks, f"{wanted.select('key').schema.toDDL()}, {added}")
+    return flanks.select("key", F.inline("flanks")).select(F.struct("key", "at").alias("place"), "before", "after")
+
+
+def _passage_ends(texts: DataFrame, excerpts: DataFrame, repetition: Repetition) -> DataFrame:
+    """The outermost of each run of repeated excerpts, moved outwards while they still equal their first occurrence."""
+    place, first = F.col("place"), F.col("first_place")
+    in_text = Window.partitionBy(place["key"]).orderBy(place["at"])
+    gaps = (F.abs(neighbour(place["at"]).over(in_text) - place["at"]) for neighbour in (F.lag, F.lead))
+    opens, closes = (gap.isNull() | (gap > repetition.min_words) for gap in gaps)
+    outermost = settled(excerpts.withColumn("is_outermost", opens | closes).where("is_outermost").select(place, first))
+    flanks = settled(_flanks(texts, outermost.select(F.inline(F.array(place, first))), repetition).distinct())
+
+    def n_agreeing(side: str) -> Column:
+        agree = F.zip_with(side, f"{side}_first", lambda word, original: word.eqNullSafe(original))
+        return F.array_position(F.array_append(agree, False), False) - 1
+
+    moved = (F.col(name).withField("at", F.col(name)["at"] + F.col("shift")).alias(name) for name in outermost.columns)
+    return (
+        outermost.join(flanks, "place")
+        .join(flanks.toDF("first_place", "before_first", "after_first"), "first_place")
+        .withColumn("shift", F.explode(F.array(-n_agreeing("before"), n_agreeing("after"))))
+        .select(*moved)
+    )
 
 
 def _repeats_by_document(paragraphs: DataFrame, excerpts: DataFrame, repetition: Repetition) -> DataFrame:
@@ -147,15 +192,17 @@ def remove_repeated_passages(docs: DataFrame, repetition: Repetition = Repetitio
 
     Earlier means a smaller id, and then an earlier place in the text. ``n_repeated_words`` counts the words in repeated
     passages, first occurrences included, and ``n_removed_words`` those that went. ``removed`` has their spans in code
-    points of the old text, and ``source_ids`` the documents with their first occurrences. Of a passage inside a
-    paragraph, up to ``passage_words - min_words`` words can remain at either end.
+    points of the old text, and ``source_ids`` the documents with their first occurrences. A passage inside a paragraph
+    goes to its last word, unless a still earlier text holds a part of it that stops just short of an end.
 
     Null, empty and short texts stay as they are. Null ids come first. Repeated rows tie, so they all keep or all lose
     a passage. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(document_key(docs).alias("key"), "text")
     paragraphs = settled(_repeated_paragraphs(texts, repetition))
-    repeats = settled(_repeats_by_document(paragraphs, _repeated_excerpts(texts, repetition), repetition))
+    picked = settled(_repeated_excerpts(texts, repetition))
+    excerpts = picked.unionByName(_passage_ends(texts, picked, repetition))
+    repeats = settled(_repeats_by_document(paragraphs, excerpts, repetition))
     marked = texts.join(repeats, "key", "left").withColumn("is_null", F.col("text").isNull())
 
     def cut_texts(batches: Batches) -> Batches:

@@ -17,6 +17,7 @@ TEXTS = {
     8: f"{prose(8, 60)}\nbetween\n{prose(8, 60)}",
     9: prose(9, 70),
     None: prose(10, 70),
+    10: f"{PASSAGE} {prose(11, 30)}",
     **dict(enumerate(ODD_TEXTS, start=20)),
     **{100 + shift: f"{prose(100 + shift, 15 + shift)} own{shift} {PASSAGE} own{shift}" for shift in range(25)},
 }
@@ -24,22 +25,22 @@ TEXTS = {
 
 @pytest.fixture(scope="module")
 def results(spark):
-    rows = remove_repeated_passages(documents(spark, [*TEXTS.items(), (9, TEXTS[9])])).collect()
-    assert len(rows) == len(TEXTS) + 1
+    rows = remove_repeated_passages(documents(spark, [*TEXTS.items(), (9, TEXTS[9]), (10, TEXTS[10])])).collect()
+    assert len(rows) == len(TEXTS) + 2
     return {row.doc_id: row for row in rows}
 
 
 def test_a_similar_paragraph_goes_whole_and_the_first_stays(results):
     assert (results[1].text, results[1].n_removed_words) == (TEXTS[1], 0)
-    assert results[1].n_repeated_words >= 90 + 32
+    assert results[1].n_repeated_words == 90 + 50
     assert (results[2].text, results[2].n_removed_words, results[2].source_ids) == (" 😀 Title\n\nend", 90, [1])
 
 
-def test_a_pasted_passage_is_found_at_any_place(results):
-    for doc_id in (3, 4, *range(100, 125)):
+def test_a_pasted_passage_goes_whole_from_any_place(results):
+    for doc_id in (3, 4, 10, *range(100, 125)):
         ((start, end),) = results[doc_id].removed
-        assert " ".join(TEXTS[doc_id][start:end].split()) in PASSAGE
-        assert results[doc_id].n_removed_words >= 32
+        assert " ".join(TEXTS[doc_id][start:end].split()) == PASSAGE
+        assert results[doc_id].n_removed_words == 50
         assert results[doc_id].source_ids == [1]
 
 
