@@ -88,6 +88,17 @@ def test_linear_models_per_key_see_only_their_own_rows(train):
     assert column(fitted) == pytest.approx(expected, rel=1e-9)
 
 
+def test_rare_indicators_are_fitted_exactly_even_where_a_key_never_sets_them(spark):
+    rare = {f"rare {number}": ((TRAIN["id"] % 40 == number) & (TRAIN["key"] != number)) * 1 for number in range(4)}
+    rows = TRAIN.assign(**rare, never=0, below=-1e6 - TRAIN["slope"], y=TRAIN["y"] + 500 * rare["rare 1"])
+    features = ["wave", "never", "below", *rare]
+    sparse = spark.createDataFrame(pa.Table.from_pandas(rows))
+    weights = dict(linear.fit_per_key(sparse, "key", features, "y").collect())
+    for key, own in rows.groupby("key"):
+        intercept, coefficients = least_squares(own[features].to_numpy(float), own["y"])
+        assert weights[key] == pytest.approx([intercept, *coefficients], rel=1e-8, abs=1e-8)
+
+
 def test_fitting_on_nothing_is_refused(train):
     for prepare in (linear.LeastSquares, TrainingPoints.of):
         with pytest.raises(NoTrainingRows):
