@@ -264,3 +264,20 @@ def test_a_forest_with_missing_subtrees_fails_instead_of_predicting_too_little(m
     damaged = replace(models["rf"], subtrees=models["rf"].subtrees.where(F.col("tree") > 0))
     with pytest.raises(SparkRuntimeException, match="lacks some of its subtrees"):
         predictions(damaged, held_out)
+
+
+def test_boosting_gives_the_same_model_in_one_task_and_across_many(points, held_out, monkeypatch):
+    settings = replace(BOOSTING, n_estimators=3)
+    in_task = predictions(fit_trees(settings, points), held_out)
+    monkeypatch.setattr(tree_tables, "TASK_VALUES", 700 * len(FEATURES))
+    assert predictions(fit_trees(settings, points), held_out).tolist() == in_task.tolist()
+
+
+def test_boosting_a_small_table_takes_no_job_per_tree(spark, points):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "boosting")
+    try:
+        fit_trees(BOOSTING, points)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("boosting")) < BOOSTING.n_estimators
