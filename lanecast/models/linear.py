@@ -26,26 +26,37 @@ COMPILED_TERMS = 64
 
 
 def _product_sums(rows: DataFrame, key: Column, names: Sequence[str]) -> tuple[DataFrame, np.ndarray]:
-    """Per ``key``, the ``sums`` of products among a 1 and the columns less their overall means; and those means."""
+    """Per ``key``, the ``sums`` of products among a 1 and the columns less their overall means; and those means.
+
+    The matrix is symmetric, so a line holds only the half that follows its diagonal, wrapping around at the end.
+    """
     columns = [column_named(name).cast("double") for name in names]
     means = [mean or 0.0 for mean in rows.agg(*map(F.avg, columns)).first()]
     centred = [F.lit(1.0), *(column - mean for column, mean in zip(columns, means))]
-    places = [f"x{place}" for place in range(len(centred))]
+    steps = range(len(centred) // 2 + 1)
+    ring = F.array(*centred, *centred[: len(steps)]).alias("ring")
     # One group per line of the matrix keeps the generated code linear in the number of features.
     sums = (
-        rows.select(key.alias("key"), *(column.alias(place) for column, place in zip(centred, places)))
-        .select("*", F.posexplode(F.array(*places)).alias("line", "factor"))
+        rows.select(key.alias("key"), ring)
+        .select("*", F.posexplode(F.slice("ring", 1, len(centred))).alias("line", "factor"))
         .groupBy("key", "line")
-        .agg(F.array(*(F.sum(F.col("factor") * F.col(place)) for place in places)).alias("sums"))
+        .agg(F.array(*(F.sum(F.col("factor") * F.get("ring", F.col("line") + step)) for step in steps)).alias("sums"))
         .groupBy("key")
         .agg(F.flatten(F.sort_array(F.collect_list(F.struct("line", "sums")))["sums"]).alias("sums"))
     )
     return sums, np.array(means)
 
 
+def _full_matrix(sums: Sequence[float], size: int) -> np.ndarray:
+    halves, matrix = np.reshape(sums, (size, -1)), np.empty((size, size))
+    line, step = np.indices(halves.shape)
+    matrix[line, (line + step) % size] = matrix[(line + step) % size, line] = halves
+    return matrix
+
+
 def _solve(sums: Sequence[float], overall_means: np.ndarray, chosen: Sequence[int]) -> np.ndarray:
     """The intercept, then the coefficients of the chosen features. The target is the last column."""
-    sums, chosen = np.reshape(sums, (len(overall_means) + 1, -1)), np.array(chosen, int)
+    sums, chosen = _full_matrix(sums, len(overall_means) + 1), np.array(chosen, int)
     n_rows, squares = sums[0, 0], np.diag(sums)[1:]
     means = overall_means + sums[0, 1:] / n_rows
     scatter = sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) / n_rows

@@ -281,3 +281,12 @@ def test_boosting_a_small_table_takes_no_job_per_tree(spark, points):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(context.statusTracker().getJobIdsForGroup("boosting")) < BOOSTING.n_estimators
+
+
+@pytest.mark.parametrize("n_columns", [2, 3])
+def test_only_half_of_the_symmetric_products_are_summed(train, n_columns):
+    sums, means = linear._product_sums(train, F.lit(0), FEATURES[:n_columns])
+    halves, size = sums.first().sums, n_columns + 1
+    centred = np.column_stack([np.ones(len(TRAIN)), TRAIN[FEATURES[:n_columns]] - means])
+    assert len(halves) == size * (size // 2 + 1)
+    assert linear._full_matrix(halves, size) == pytest.approx(centred.T @ centred, abs=1e-6)
