@@ -50,9 +50,20 @@ def has_all(columns: Sequence[str]) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
 
 
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the calendar features of ``date_time``."""
+    return rows.withColumns(calendar_columns(F.col("date_time")))
+
+
 def unfilled_features(cleaned: DataFrame) -> DataFrame:
     """Add the calendar features, the names of the weather indicators, and history as far as it was recorded."""
-    return with_indicator_names(with_history(cleaned)).withColumns(calendar_columns(F.col("date_time")))
+    return with_calendar(with_indicator_names(with_history(cleaned)))
+
+
+def stage_unfilled(cleaned: DataFrame) -> DataFrame:
+    """The ``unfilled_features``, computed once. Of the calendar, which is cheap to derive, only ``hour`` stays."""
+    kept = (name for name in FEATURE_COLUMNS if name not in ("split", *CALENDAR_FEATURES))
+    return staged(unfilled_features(cleaned).select(*kept, "hour"))
 
 
 def feature_set(rows: DataFrame, features: list[str]) -> DataFrame:
@@ -64,10 +75,10 @@ def store_feature_rows(cleaned: DataFrame, workspace: Workspace, test_year: int
     """Store the fill medians and the feature rows. Neither depends on how many weather labels there are."""
     time = F.col("date_time")
     flags = {flag: F.col(name).isNotNull() for name, flag in RECORDED_FLAGS.items()}
-    unfilled = unfilled_features(cleaned).withColumns({"split": split_name(time, test_year), **flags})
-    unfilled = staged(unfilled.select(*FEATURE_COLUMNS, *flags))
+    unfilled = stage_unfilled(cleaned).withColumns(flags)
     medians = workspace.save(HOUR_MEDIANS, learn_hour_medians(unfilled.where(is_train(time, test_year))))
-    return workspace.save(FEATURE_ROWS, fill_history(unfilled, medians).select(*unfilled.columns))
+    filled = with_calendar(fill_history(unfilled, medians)).withColumn("split", split_name(time, test_year))
+    return workspace.save(FEATURE_ROWS, filled.select(*FEATURE_COLUMNS, *flags))
 
 
 def null_report(rows: DataFrame, n_features: Mapping[str, int]) -> DataFrame:
