@@ -2,19 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def changed_rows(new: DataFrame, old: DataFrame, keys: Sequence[str]) -> DataFrame:
+def change_type(values: Column, previous: Column) -> Column:
+    """``insert`` without a previous struct of values, ``update`` if it differs, else null. Null equals null."""
+    return F.when(previous.isNull(), "insert").when(~values.eqNullSafe(previous), "update")
+
+
+def changed_rows(new: DataFrame, old: DataFrame | str, keys: Sequence[str]) -> DataFrame:
     """The new rows that the old ones lack (``change_type`` insert) or hold with other values (update).
 
-    Only the columns of ``new`` are compared, and null equals null.
+    Only the columns of ``new`` are compared, and null equals null. Where the new rows already carry a struct of their
+    old values, ``old`` is that column's name, and no join is needed.
     """
-    values = F.struct(*(name for name in new.columns if name not in keys))
-    previous = F.col("_previous")
-    return (
-        new.join(old.select(*keys, values.alias("_previous")), list(keys), "left")
-        .where(~values.eqNullSafe(previous))
-        .select(*new.columns, F.when(previous.isNull(), "insert").otherwise("update").alias("change_type"))
+    previous = old if isinstance(old, str) else "_previous"
+    values = F.struct(*(name for name in new.columns if name not in (*keys, previous)))
+    both = new if isinstance(old, str) else new.join(old.select(*keys, values.alias(previous)), list(keys), "left")
+    return both.where(~values.eqNullSafe(F.col(previous))).select(
+        *new.columns, change_type(values, F.col(previous)).alias("change_type")
     )

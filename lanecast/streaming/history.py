@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanecast.functions.clock import is_late
-from lanecast.operators.changes import changed_rows
+from lanecast.functions.clock import is_late, week_number
+from lanecast.operators.changes import change_type, changed_rows
 from lanecast.operators.dedup import first_per_key
-from lanecast.operators.weeks import in_weeks, weeks_around
+from lanecast.operators.weeks import STATION_WEEK, in_weeks, weeks_around
 from lanecast.plans.duplicates import PRECEDENCE, kept_readings
 from lanecast.plans.history import HISTORY_FEATURES, HISTORY_WEEKS, with_history
-from lanecast.session import checkpointed
+from lanecast.session import staged
 from lanecast.sources.tables import READINGS, STATION_TIME
 from lanecast.sources.workspace import Workspace
 from lanecast.streaming.incremental import IncrementalJob
@@ -30,24 +30,37 @@ class HistoryKeeper(IncrementalJob):
 
     def __init__(self, workspace: Workspace, name: str = "live_history"):
         super().__init__(workspace, name)
-        columns = KEPT_VOLUME_COLUMNS | dict.fromkeys(HISTORY_FEATURES, "double")
+        columns = KEPT_VOLUME_COLUMNS | dict.fromkeys(HISTORY_FEATURES, "double") | {"change_type": "string"}
         self.features = self.table("features", columns, STATION_TIME, "date_time")
 
     def apply(self, batch: DataFrame, revision: int) -> None:
-        arrived = checkpointed(kept_readings(batch, ["traffic_volume"]).select(*KEPT_VOLUME_COLUMNS))
-        affected = weeks_around(arrived, ahead=HISTORY_WEEKS)
-        stored = self.features.rows_in(weeks_around(arrived, back=HISTORY_WEEKS, ahead=HISTORY_WEEKS), revision)
+        arrived = staged(kept_readings(batch, ["traffic_volume"]).select(*KEPT_VOLUME_COLUMNS))
+        affected = staged(weeks_around(arrived, ahead=HISTORY_WEEKS))
+        needed = staged(weeks_around(arrived, back=HISTORY_WEEKS, ahead=HISTORY_WEEKS))
+        stored = self.features.rows_in(needed, revision)
 
-        kept = first_per_key(arrived.unionByName(stored.select(*KEPT_VOLUME_COLUMNS)), STATION_TIME, PRECEDENCE)
-        self.features.upsert(changed_rows(in_weeks(with_history(kept), affected), stored, STATION_TIME), revision)
+        # Stored values ride along with their key, which saves shuffling both versions again to compare them.
+        compared = [name for name in (*KEPT_VOLUME_COLUMNS, *HISTORY_FEATURES) if name not in STATION_TIME]
+        known = stored.select(*STATION_TIME, F.struct(*compared).alias("previous"))
+        reported = {name: F.coalesce(name, f"previous.{name}") for name in compared if name in KEPT_VOLUME_COLUMNS}
+        both = arrived.unionByName(known, allowMissingColumns=True)
+        # Whole weeks travel together: neighbouring hours share most of their values, and so compress well.
+        by_week = both.withColumn("week", week_number(F.col("date_time"))).repartition(*STATION_WEEK)
+        kept = first_per_key(
+            by_week.withColumns(reported), [*STATION_WEEK, "date_time"], PRECEDENCE, previous=F.max("previous")
+        )
+
+        current = in_weeks(with_history(kept.drop("week")), affected).select(*STATION_TIME, *compared, "previous")
+        visible = change_type(F.struct(*_VALUES), F.col("previous").dropFields(*PRECEDENCE))
+        changed = changed_rows(current, "previous", STATION_TIME).withColumn("change_type", visible)
+        self.features.upsert(changed, revision)
 
     def result(self) -> DataFrame:
         return self.features.read().select(*STATION_TIME, *_VALUES)
 
     def changes(self, revision: int) -> DataFrame:
         """The rows that a revision added, or whose volume or features it changed."""
-        written = self.features.written_by(revision).select(*STATION_TIME, *_VALUES)
-        changed = changed_rows(written, self.features.rows_like(written, revision), STATION_TIME)
+        changed = self.features.written_by(revision).where(F.col("change_type").isNotNull())
         return changed.select(*STATION_TIME, "change_type", *_VALUES)
 
 
@@ -67,7 +80,8 @@ def refresh_late_features(spark: SparkSession, data_dir: str, output_dir: str |
     late = is_late(F.col("date_time"), F.col("received_at"))
     keeper = HistoryKeeper(Workspace(spark, output_dir), "history")
     if keeper.features.next_revision() == 0:
-        keeper.features.upsert(with_history(kept_readings(readings.where(~late), ["traffic_volume"])), 0)
+        in_time = with_history(kept_readings(readings.where(~late), ["traffic_volume"]))
+        keeper.features.upsert(in_time.withColumn("change_type", F.lit("insert")), 0)
     revision = keeper.features.next_revision()
     keeper.apply(readings.where(late), revision)
     return keeper.changes(revision)
