@@ -19,6 +19,9 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# A CSV file whose values may hold line breaks can't be split, so one task reads all of it.
+CSV_FILE_ROWS = 250_000
+
 
 class Workspace:
     """Named tables, reports and documents under one folder.
@@ -61,7 +64,7 @@ class Workspace:
 
     def save_csv(self, name: str, rows: DataFrame) -> None:
         """Write rows as a folder of CSV files, each with a header."""
-        rows.write.options(**_CSV_OPTIONS).csv(self.path(name), mode="overwrite")
+        rows.write.options(**_CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(self.path(name), mode="overwrite")
 
     def save_report(self, name: str, summary: DataFrame, order: str | list[str]) -> None:
         """Write a short summary, such as a row per model or feature, as one sorted CSV file."""

@@ -161,3 +161,11 @@ class TestKeyedTable:
         for revision in (0, 3):
             with pytest.raises(JobError, match="out of turn"):
                 table.upsert(self.rows(spark, {}), revision)
+
+
+def test_a_large_partition_is_exported_as_several_csv_files(spark, tmp_path):
+    workspace, rows = Workspace(spark, str(tmp_path)), spark.range(0, 300_000, 1, 1).withColumn("note", F.lit("a\nb"))
+    workspace.save_csv("export", rows)
+    read_back = workspace.load_csv("export", rows.schema)
+    assert len(read_back.inputFiles()) == 2
+    assert read_back.exceptAll(rows).isEmpty() and rows.exceptAll(read_back).isEmpty()
