@@ -290,3 +290,13 @@ def test_only_half_of_the_symmetric_products_are_summed(train, n_columns):
     centred = np.column_stack([np.ones(len(TRAIN)), TRAIN[FEATURES[:n_columns]] - means])
     assert len(halves) == size * (size // 2 + 1)
     assert linear._full_matrix(halves, size) == pytest.approx(centred.T @ centred, abs=1e-6)
+
+
+def test_several_batches_of_trees_share_the_passes_for_their_crowns(points, deep_crowns, monkeypatch):
+    grow, grown_together = levels.grow, []
+    monkeypatch.setattr(levels, "grow", lambda *args: grown_together.append(len(args[1])) or grow(*args))
+    monkeypatch.setattr(tree_tables, "TASK_VALUES", 300 * len(FEATURES))
+    monkeypatch.setattr(forest, "BATCH_ROWS", len(TRAIN))
+    fitted = fit_trees(replace(deep_crowns.settings, n_estimators=2), points)
+    assert grown_together == [2]
+    assert sorted(fitted.subtrees.collect()) == sorted(deep_crowns.subtrees.where("tree < 2").collect())
