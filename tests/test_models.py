@@ -13,7 +13,7 @@ from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from lanecast.errors import NoTrainingRows
-from lanecast.models import forest, inputs, keyed_boosting, levels, linear, tree_tables, trees
+from lanecast.models import forest, inputs, keyed_boosting, levels, linear, tree_tables, trees, votes
 from lanecast.models.families import fit_trees, load_model, save_model
 from lanecast.models.inputs import TrainingPoints, for_tasks, with_vectors
 from lanecast.models.settings import BoostingSettings, ForestSettings
@@ -300,3 +300,17 @@ def test_several_batches_of_trees_share_the_passes_for_their_crowns(points, deep
     fitted = fit_trees(replace(deep_crowns.settings, n_estimators=2), points)
     assert grown_together == [2]
     assert sorted(fitted.subtrees.collect()) == sorted(deep_crowns.subtrees.where("tree < 2").collect())
+
+
+def test_points_to_score_are_shuffled_as_one_row_per_cell(points, deep_crowns):
+    crowns = {row.tree: tree_tables.Ensemble.from_record(row).trees[0] for row in deep_crowns.crowns.collect()}
+    whole = {tree: np.ones(len(crown), int) for tree, crown in crowns.items()}
+    sent = pa.Table.from_batches(votes._send(crowns, whole, [np.inf], for_tasks(points.rows).toArrow().to_batches()))
+    assert len(sent) == deep_crowns.subtrees.count()
+    assert len(np.frombuffer(b"".join(sent["row_hash"].to_pylist()))) == len(crowns) * len(TRAIN)
+
+
+def test_a_crowded_cell_is_scored_in_parts_with_the_same_answers(deep_crowns, held_out, monkeypatch):
+    whole = predictions(deep_crowns, held_out)
+    monkeypatch.setattr(tree_tables, "TASK_VALUES", 20 * len(FEATURES))
+    assert predictions(deep_crowns, held_out) == pytest.approx(whole, rel=1e-12)
