@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lanecast.errors import NoTrainingRows
 from lanecast.models import forest, inputs, keyed_boosting, levels, linear, tree_tables, trees, votes
+from lanecast.models.boosting import BoostedTrees
 from lanecast.models.families import fit_trees, load_model, save_model
 from lanecast.models.inputs import TrainingPoints, for_tasks, with_vectors
 from lanecast.models.settings import BoostingSettings, ForestSettings
@@ -314,3 +316,22 @@ def test_a_crowded_cell_is_scored_in_parts_with_the_same_answers(deep_crowns, he
     whole = predictions(deep_crowns, held_out)
     monkeypatch.setattr(tree_tables, "TASK_VALUES", 20 * len(FEATURES))
     assert predictions(deep_crowns, held_out) == pytest.approx(whole, rel=1e-12)
+
+
+@pytest.fixture
+def mostly_zero(spark):
+    """One row with 20 indicators of which the first is set, and a model that records what it is handed."""
+    indicators = {f"label {number}": (F.col("id") == number).cast("int") for number in range(20)}
+    return spark.range(1).withColumns(indicators), BoostedTrees(spark, BOOSTING, list(indicators), Mock(numFeatures=20))
+
+
+def assert_was_handed_dense_vectors(method):
+    vector = method.call_args.args[0].first().features
+    assert isinstance(vector, DenseVector)
+    assert list(vector) == [1] + 19 * [0]
+
+
+def test_boosted_trees_score_dense_vectors(mostly_zero):
+    rows, model = mostly_zero
+    model.transform(rows, "prediction")
+    assert_was_handed_dense_vectors(model.ensemble.transform)
