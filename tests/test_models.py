@@ -342,3 +342,15 @@ def test_the_error_after_each_tree_is_measured_on_dense_vectors(mostly_zero):
     model.ensemble.evaluateEachIteration.return_value = [16, 9, 4]
     assert model.rmse_by_size(TrainingPoints.of(rows, model.features, "id")) == [3, 2]
     assert_was_handed_dense_vectors(model.ensemble.evaluateEachIteration)
+
+
+def test_settings_boosted_together_share_their_passes_and_keep_their_own_trees(points, monkeypatch):
+    grid = [BoostingSettings(2, 0.1, max_depth=1), BoostingSettings(2, 0.3, max_depth=3, subsample=0.5)]
+    alone = [fit_trees(settings, points).ensemble.toDebugString for settings in grid]
+    passes = Mock(wraps=keyed_boosting._total)
+    monkeypatch.setattr(keyed_boosting, "_total", passes)
+    monkeypatch.setattr(tree_tables, "TASK_VALUES", 700 * len(FEATURES))
+    assert [model.ensemble.toDebugString for model in BoostedTrees.fit_together(grid, points)] == alone
+    assert passes.call_count == 1 + 2 * 3
+    with pytest.raises(ValueError, match="equal numbers of trees"):
+        BoostedTrees.fit_together([*grid, BOOSTING], points)
