@@ -5,12 +5,19 @@ also lent to the next one, as far back as the features reach. That is exact, tak
 to a few weeks of one series however many rows the series has.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lanecast.functions.clock import HOURS_PER_WEEK, hour_number, hours, past_the_hour
+from lanecast.functions.clock import (
+    HOURS_PER_WEEK,
+    MICROSECONDS_PER_HOUR,
+    hour_number,
+    hours,
+    microsecond_number,
+    past_the_hour,
+)
 from lanecast.operators.series import Series
 
 BLOCK_HOURS = 4 * HOURS_PER_WEEK
@@ -27,6 +34,18 @@ def in_blocks(rows: DataFrame, time: str, reach: int) -> DataFrame:
     )
 
 
+def count_and_mean(value: Column, window: WindowSpec, first: int, last: int) -> tuple[Column, Column]:
+    """The count and the mean of the non-null whole numbers in the rows from offset ``first`` to ``last``.
+
+    Spark adds up a sliding frame anew for every row, so this subtracts running totals instead. They are kept for the
+    high and the low bits apart, which makes them exact and safe from overflow.
+    """
+    through, before = (window.rowsBetween(Window.unboundedPreceding, end) for end in (last, first - 1))
+    totals = F.sum(F.shiftright(value.cast("long"), 32)), F.sum(value.bitwiseAND(2**32 - 1)), F.count(value)
+    high, low, count = (total.over(through) - F.coalesce(total.over(before), F.lit(0)) for total in totals)
+    return count, F.try_divide(high * 2.0**32 + low, count)
+
+
 def with_gap_aware_history(
     rows: DataFrame, series: Series, lags: Mapping[str, int], means: Mapping[str, int]
 ) -> DataFrame:
@@ -57,26 +76,36 @@ def with_gap_aware_history(
 
 
 def with_exact_time_history(
-    rows: DataFrame, series: Series, lags: Mapping[str, int], means: Mapping[str, int]
+    rows: DataFrame,
+    series: Series,
+    lags: Mapping[str, int],
+    means: Mapping[str, int],
+    alongside: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
 ) -> DataFrame:
     """Add lags and rolling means looked up by time alone, whatever lies in between.
 
     A k-hour lag is the value exactly k hours earlier. A w-hour mean averages the values exactly 1 to w hours
-    earlier, and is null unless all exist.
+    earlier, and is null unless all exist. ``alongside`` makes further columns in the same pass, from a window in time
+    order that reaches at least as far back as the longest of these features.
     """
-    value = F.col(series.value).cast("double")
-    # Only rows equally far past the hour can be whole hours apart, which leaves one row per hour in a window.
-    window = Window.partitionBy(series.key, "_block", "_phase").orderBy("_hour")
+    time, value = F.col(series.time), F.col(series.value).cast("double")
+    by_time = Window.partitionBy(series.key, "_block").orderBy("_instant")
+    offsets = {name: -span * MICROSECONDS_PER_HOUR for name, span in lags.items()}
+    found = {name: F.max(value).over(by_time.rangeBetween(offset, offset)) for name, offset in offsets.items()}
+    further = alongside(by_time) if alongside else {}
 
-    features = {name: F.max(value).over(window.rangeBetween(-span, -span)) for name, span in lags.items()}
+    # Only rows equally far past the hour can be whole hours apart, which leaves one row per hour in a window.
+    by_hour = Window.partitionBy(series.key, "_block", "_phase").orderBy("_hour")
+    averaged = {}
     for name, span in means.items():
-        frame = window.rangeBetween(-span, -1)
-        features[name] = F.when(F.count(value).over(frame) == span, F.avg(value).over(frame))
+        frame = by_hour.rangeBetween(-span, -1)
+        averaged[name] = F.when(F.count(value).over(frame) == span, F.avg(value).over(frame))
 
     return (
         in_blocks(rows, series.time, max([*lags.values(), *means.values()]))
-        .withColumn("_phase", past_the_hour(F.col(series.time)))
-        .withColumns(features)
+        .withColumns({"_instant": microsecond_number(time), "_phase": past_the_hour(time)})
+        .withColumns({**found, **further})
+        .withColumns(averaged)
         .where(~F.col("_lent"))
-        .select(*rows.columns, *features)
+        .select(*rows.columns, *found, *averaged, *further)
     )

@@ -1,12 +1,12 @@
 """The audit that no future value and no target has leaked into the stored features."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from lanecast.errors import LeakageError
-from lanecast.functions.clock import TEST_YEAR, hours, is_train
+from lanecast.functions.clock import TEST_YEAR, hour_number, hours, is_train
 from lanecast.functions.reshape import row_per
-from lanecast.operators.history import in_blocks, with_exact_time_history
+from lanecast.operators.history import count_and_mean, with_exact_time_history
 from lanecast.plans.cleaning import CLEANED
 from lanecast.plans.feature_lists import TARGET
 from lanecast.plans.features import RECORDED_FLAGS, Features
@@ -22,23 +22,19 @@ MEAN_TOLERANCE = 1e-6
 def _true_history(cleaned: DataFrame) -> DataFrame:
     """What each history feature must be if it is present, found another way than the feature job finds it.
 
-    Lags are looked up by time instead of by position; means are plain averages of the preceding rows.
+    Lags are looked up by time instead of by position; means come from running totals over the preceding rows.
     """
-    lags = with_exact_time_history(cleaned.select(*VOLUME), VOLUME, {f"true_{name}": LAGS[name] for name in LAGS}, {})
-    window = Window.partitionBy("station_id", "_block").orderBy("date_time")
-    means = {
-        f"true_{name}": F.when(
-            F.lag("_hour", span).over(window) >= F.col("_hour") - span,
-            F.avg(TARGET).over(window.rowsBetween(-span, -1)),
-        )
-        for name, span in MEANS.items()
-    }
-    return (
-        in_blocks(lags, "date_time", max(MEANS.values()))
-        .withColumns({**means, "previous_time": F.lag("date_time").over(window)})
-        .where(~F.col("_lent"))
-        .drop(TARGET)
-    )
+
+    def from_preceding_rows(window: WindowSpec) -> dict[str, Column]:
+        hour, means = F.col("clock_hour"), {}
+        for name, span in MEANS.items():
+            _, mean = count_and_mean(F.col(TARGET), window, -span, -1)
+            means[f"true_{name}"] = F.when(F.lag(hour, span).over(window) >= hour - span, mean)
+        return {**means, "previous_time": F.lag("date_time").over(window)}
+
+    volumes = cleaned.select(*VOLUME, hour_number(F.col("date_time")).alias("clock_hour"))
+    lags = {f"true_{name}": span for name, span in LAGS.items()}
+    return with_exact_time_history(volumes, VOLUME, lags, {}, from_preceding_rows).drop(TARGET, "clock_hour")
 
 
 def leakage_checks(cleaned: DataFrame, features: Features, test_year: int = TEST_YEAR) -> DataFrame:

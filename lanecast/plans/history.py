@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import HOURS_PER_WEEK, hour_number, hour_start, is_train, split_name
@@ -39,13 +39,17 @@ def learn_hour_medians(history: DataFrame, keys: Sequence[str] = STATION_HOUR) -
     """Per key, the struct ``medians``: for each history feature, its ``n_values`` and their median ``fill_value``.
 
     A k-hour feature exists only where k hours hold just k rows. So the values of one station and hour of day are
-    limited by the calendar, however often the station reports, and the built-in exact median is safe.
+    limited by the calendar, however often the station reports, and can be gathered and sorted. That is cheaper than
+    the built-in median, which keeps and ships a table of counts per value.
     """
-    fits = (
-        F.struct(F.count(name).alias("n_values"), F.median(name).alias("fill_value")).alias(name)
-        for name in HISTORY_FEATURES
-    )
-    return history.groupBy(*keys).agg(F.struct(*fits).alias("medians"))
+
+    def fit(name: str) -> Column:
+        n_values = F.size(name)
+        low, high = (F.get(name, F.shiftright(place, 1)) for place in (n_values - 1, n_values))
+        return F.struct(n_values.cast("long").alias("n_values"), (low / 2 + high / 2).alias("fill_value")).alias(name)
+
+    ordered = history.groupBy(*keys).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in HISTORY_FEATURES))
+    return ordered.select(*keys, F.struct(*map(fit, HISTORY_FEATURES)).alias("medians"))
 
 
 def fill_history(history: DataFrame, medians: DataFrame) -> DataFrame:
